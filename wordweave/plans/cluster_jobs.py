@@ -286,3 +286,11 @@ def cluster_terms_unseeded(spark: SparkSession, folder: str) -> DataFrame:
     """The run as originally shipped: the start is drawn from an unseeded random source."""
     seed = secrets.randbelow(2**31)
     return cluster_terms_run(spark, folder, seed=seed)
+
+
+def parse_centroid_files(spark: SparkSession, folder: str, rejected_dir: str | None = None) -> DataFrame:
+    """Parse saved centroid text files into long-form centroids; list rejected files."""
+    parsed = ct.parse_centroid_files(read_table(spark, folder, "centroid_files"))
+    path = rejected_dir or scratch_path(spark, "rejected-centroid-files")
+    parsed.rejected.write.mode("overwrite").parquet(path)
+    return parsed.valid

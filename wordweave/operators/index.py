@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def postings_from_words(kept_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Distinct (term, doc_id) pairs, deduplicating (doc_id, word) before the stem join."""
-    from wordweave.operators.text_chain import attach_terms
+def postings_from_counts(term_counts: DataFrame) -> DataFrame:
+    """Distinct (term, doc_id) pairs of (doc_id, term, n) counts."""
+    return term_counts.select("term", "doc_id")
 
-    word_docs = kept_words.select("doc_id", "word").distinct()
-    return attach_terms(word_docs, vocabulary).select("term", "doc_id").distinct()
+
+def postings_from_words(kept_words: DataFrame) -> DataFrame:
+    """Distinct (term, doc_id) pairs of kept (doc_id, word) occurrences."""
+    from wordweave.operators import text_chain as tc
+
+    counts = tc.word_counts(kept_words)
+    return postings_from_counts(tc.term_counts(counts, tc.vocabulary_of(counts)))
 
 
 def postings(occurrences: DataFrame) -> DataFrame:
@@ -32,10 +37,9 @@ def inverted_index(postings_df: DataFrame) -> DataFrame:
     )
 
 
-def document_frequency(occurrences: DataFrame) -> DataFrame:
-    """term, doc_freq (distinct documents), occurrences (rows)."""
-    per_doc = occurrences.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("term").agg(
+def document_frequency(term_counts: DataFrame) -> DataFrame:
+    """term, doc_freq (distinct documents), occurrences, from (doc_id, term, n) counts."""
+    return term_counts.groupBy("term").agg(
         F.count("doc_id").alias("doc_freq"), F.sum("n").cast("long").alias("occurrences")
     )
 
@@ -45,10 +49,9 @@ def postings_document_frequency(postings_df: DataFrame) -> DataFrame:
     return postings_df.groupBy("term").agg(F.count("doc_id").alias("doc_freq"))
 
 
-def document_terms(occurrences: DataFrame) -> DataFrame:
-    """Forward index: doc_id, terms (distinct, sorted), n_terms, n_occurrences."""
-    per_term = occurrences.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
-    return per_term.groupBy("doc_id").agg(
+def document_terms(term_counts: DataFrame) -> DataFrame:
+    """Forward index from (doc_id, term, n): doc_id, terms (sorted), n_terms, n_occurrences."""
+    return term_counts.groupBy("doc_id").agg(
         F.array_sort(F.collect_list("term")).alias("terms"),
         F.count("term").alias("n_terms"),
         F.sum("n").cast("long").alias("n_occurrences"),
@@ -56,11 +59,11 @@ def document_terms(occurrences: DataFrame) -> DataFrame:
 
 
 def documents_without_terms(
-    document_files: DataFrame, corpus_lines: DataFrame, tokens: DataFrame, occurrences: DataFrame
+    document_files: DataFrame, corpus_lines: DataFrame, tokens: DataFrame, term_counts: DataFrame
 ) -> DataFrame:
     """Current documents with no term: doc_id, n_lines, n_tokens (0 for empty files)."""
     docs = document_files.select("doc_id").distinct()
-    empty = docs.join(occurrences.select("doc_id").distinct(), "doc_id", "left_anti")
+    empty = docs.join(term_counts.select("doc_id").distinct(), "doc_id", "left_anti")
     lines = corpus_lines.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_lines"))
     toks = tokens.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_tokens"))
     return (

@@ -61,8 +61,7 @@ def remove_stop_words(words: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 def stem_vocabulary(kept_words: DataFrame) -> DataFrame:
     """Each distinct kept word and its stem: word, term."""
-    vocabulary = kept_words.select("word").distinct()
-    return vocabulary.select("word", porter_stem(F.col("word")).alias("term"))
+    return vocabulary_of(word_counts(kept_words))
 
 
 def stem_groups(vocabulary: DataFrame) -> DataFrame:
@@ -72,18 +71,39 @@ def stem_groups(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def attach_terms(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``word`` by its stem ``term`` through the vocabulary.
+def word_counts(kept_words: DataFrame) -> DataFrame:
+    """(doc_id, word, n): occurrences pre-aggregated per document before any shuffle join."""
+    return kept_words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
-    The dictionary is broadcast when its size allows; otherwise both sides are shuffled on
-    the word and adaptive execution splits hot words.
+
+def vocabulary_of(counts: DataFrame) -> DataFrame:
+    """Distinct words of a (doc_id, word, n) relation with their stems: word, term."""
+    return counts.select("word").distinct().select("word", porter_stem(F.col("word")).alias("term"))
+
+
+def term_counts(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(doc_id, term, n): word counts mapped to stems and summed per document and term.
+
+    The dictionary join is planned by Spark; adaptive execution turns it into a broadcast
+    at run time when the materialised vocabulary is small, and splits hot words otherwise.
     """
-    return rows.join(broadcast_if_small(vocabulary), "word").drop("word")
+    return (
+        counts.join(vocabulary, "word")
+        .groupBy("doc_id", "term")
+        .agg(F.sum("n").cast("long").alias("n"))
+    )
+
+
+def expand_counts(counts: DataFrame) -> DataFrame:
+    """(doc_id, term, n) back to one (doc_id, term) row per occurrence (a bag)."""
+    return counts.select("doc_id", F.explode(F.array_repeat(F.col("term"), F.col("n").cast("int"))).alias("term"))
 
 
-def term_occurrences(kept_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def term_occurrences(kept_words: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """One row per surviving stemmed token (a bag): doc_id, term."""
-    return attach_terms(kept_words, vocabulary).select("doc_id", "term")
+    counts = word_counts(kept_words)
+    vocab = vocabulary if vocabulary is not None else vocabulary_of(counts)
+    return expand_counts(term_counts(counts, vocab))
 
 
 def stop_word_hits(words: DataFrame, stop_list: DataFrame) -> DataFrame:
@@ -111,5 +131,4 @@ def text_terms(texts: DataFrame, text_col: str, stop_list: DataFrame) -> DataFra
         .select("doc_id", clean_token(F.col("token")).alias("word"))
         .where(F.col("word") != "")
     )
-    kept = remove_stop_words(words, stop_list)
-    return term_occurrences(kept, stem_vocabulary(kept))
+    return term_occurrences(remove_stop_words(words, stop_list))

@@ -65,17 +65,32 @@ class LandedCorpus:
     def kept_words(self) -> DataFrame:
         return tc.remove_stop_words(self.words, self.stop_list)
 
+    @cached_property
+    def word_counts(self) -> DataFrame:
+        """(doc_id, word, n): kept words pre-aggregated per document.
+
+        Both the vocabulary and the per-document counts read this relation, so it is
+        checkpointed once (reliably, to the checkpoint folder) instead of running the
+        scan and text chain twice.
+        """
+        return tc.word_counts(self.kept_words).checkpoint(eager=True)
+
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return tc.stem_vocabulary(self.kept_words)
+        return tc.vocabulary_of(self.word_counts)
+
+    @cached_property
+    def term_counts(self) -> DataFrame:
+        """(doc_id, term, n): occurrences of each term in each document."""
+        return tc.term_counts(self.word_counts, self.vocabulary)
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        return tc.term_occurrences(self.kept_words, self.vocabulary)
+        return tc.expand_counts(self.term_counts)
 
     @cached_property
     def postings(self) -> DataFrame:
-        return ix.postings_from_words(self.kept_words, self.vocabulary)
+        return ix.postings_from_counts(self.term_counts)
 
     def search(self, query: str) -> DataFrame:
         """Current documents containing every term of ``query`` after the text chain."""

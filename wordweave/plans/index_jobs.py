@@ -15,7 +15,7 @@ from wordweave.functions.text import LETTER_RUN_PATTERN, clean_token, split_toke
 from wordweave.operators import index as ix
 from wordweave.operators import text_chain as tc
 from wordweave.plans.corpus import LandedCorpus
-from wordweave.session import broadcast_if_small, read_table
+from wordweave.session import read_table
 
 # Query used by the search job when none is given.
 DEFAULT_SEARCH_QUERY = "Rivers flooding, the water!"
@@ -83,12 +83,12 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per term: distinct documents and occurrence rows."""
-    return ix.document_frequency(corpus(spark, folder).occurrences)
+    return ix.document_frequency(corpus(spark, folder).term_counts)
 
 
 def document_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Forward index: each document's distinct sorted terms and counts."""
-    return ix.document_terms(corpus(spark, folder).occurrences)
+    return ix.document_terms(corpus(spark, folder).term_counts)
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def documents_without_terms(spark: SparkSession, folder: str) -> DataFrame:
     c = corpus(spark, folder)
     docs = c.files.where(F.col("kind") == "document")
     lines = c.corpus_lines.select("doc_id", "landing_id", "line_offset")
-    return ix.documents_without_terms(docs, lines, c.tokens, c.occurrences)
+    return ix.documents_without_terms(docs, lines, c.tokens, c.term_counts)
 
 
 def search_all_terms(spark: SparkSession, folder: str, query: str = DEFAULT_SEARCH_QUERY) -> DataFrame:
@@ -130,7 +130,7 @@ def term_vectors_dense(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     stop_list = tc.read_stop_list(read_table(spark, folder, "stop_words"))
     kept = _document_words(documents, stop_list)
-    pairs = ix.postings_from_words(kept, tc.stem_vocabulary(kept))
+    pairs = ix.postings_from_words(kept)
     positions = ix.dense_positions(documents.select("doc_id"))
     n_dims = documents.select("doc_id").distinct().count()
     with_pos = pairs.join(positions, "doc_id").select("term", "position")
@@ -152,7 +152,7 @@ def stem_documents(spark: SparkSession, folder: str) -> DataFrame:
     letters = pieces.where(F.col("piece").rlike("^\\p{L}")).withColumn("word", F.lower("piece"))
     others = pieces.where(~F.col("piece").rlike("^\\p{L}")).select("doc_id", "pos", F.col("piece").alias("out"))
     dictionary = letters.select("word").distinct().select("word", porter_stem(F.col("word")).alias("out"))
-    stemmed = letters.join(broadcast_if_small(dictionary), "word").select("doc_id", "pos", "out")
+    stemmed = letters.join(dictionary, "word").select("doc_id", "pos", "out")
     rebuilt = (
         stemmed.unionByName(others)
         .groupBy("doc_id")

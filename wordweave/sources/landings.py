@@ -25,13 +25,21 @@ LANDING_COLUMNS = ["landing_id", "path", "event", "size_bytes", "modified_at", "
 
 
 def distinct_notices(landings: DataFrame) -> DataFrame:
-    """One row per landing_id (repeated notice rows are copies)."""
-    return landings.dropDuplicates(["landing_id"])
+    """One row per landing_id.
+
+    Rows equal in landing_id are whole copies, so a plain distinct is enough; it runs as a
+    hash aggregate with map-side combining.
+    """
+    return landings.distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (landing_id, line_offset) (replayed line rows are copies)."""
-    return lines.dropDuplicates(["landing_id", "line_offset"])
+    """One row per (landing_id, line_offset): replayed line rows are whole copies.
+
+    A distinct over all columns hashes on the full row, so even one huge file spreads over
+    every task, and needs no sort.
+    """
+    return lines.select("landing_id", "line_offset", "line").distinct()
 
 
 def dedupe_landings(landings: DataFrame) -> DataFrame:

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweave.plans.corpus import LandedCorpus
-from wordweave.session import path_exists, read_table, scratch_path
+from wordweave.session import read_table, scratch_path
 from wordweave.sources import landings as ld
 from wordweave.sources import storage
+from wordweave.sources.index_store import IndexStore
 
 # Default moments used by the point-in-time and incremental index jobs.
 INDEX_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 MERGE_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
-# The stored index is partitioned by a hash bucket of the document id, so a merge
-# rewrites only the buckets of the documents it touches.
-INDEX_BUCKETS = 64
-
 
 def _landings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "file_landings")
@@ -93,83 +90,18 @@ def index_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 # Incremental index -------------------------------------------------------------------
 
 
-def _bucket(doc_id) -> F.Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(INDEX_BUCKETS)).cast("int")
-
-
-def _doc_ids_of(state: DataFrame) -> DataFrame:
-    kind, doc_id = ld.classify_file_name(ld.file_name_of(F.col("path")))
-    return state.withColumn("doc_id", doc_id)
-
-
-def build_stored_index(corpus: LandedCorpus, store_dir: str) -> None:
-    """Store per-path current versions and the postings (partitioned by bucket)."""
-    state = ld.current_versions(corpus.landings)
-    state.write.mode("overwrite").parquet(f"{store_dir}/state")
-    corpus.postings.withColumn("bucket", _bucket(F.col("doc_id"))).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(f"{store_dir}/postings")
-
-
-def merge_landings(
-    spark: SparkSession,
-    store_dir: str,
-    new_landings: DataFrame,
-    lines: DataFrame,
-    stop_words: DataFrame,
-) -> DataFrame:
-    """Merge newly landed notices into a stored index in place.
-
-    The stored per-path versions and the new notices are resolved together under the
-    latest-modified_at rule (an older version landing late changes nothing).  Documents
-    named by a path whose current version changed are re-indexed from all of their current
-    files, so a delete removes only its own file's contribution.  Only the buckets of those
-    documents are rewritten (dynamic partition overwrite).  Rerunning a merge changes
-    nothing.
-    """
-    before = spark.read.parquet(f"{store_dir}/state")
-    cols = before.columns
-    merged = ld.current_versions(before.unionByName(new_landings.select(*cols)))
-    changed = merged.join(before, ["path", "landing_id"], "left_anti").select("path")
-    changed = changed.unionByName(before.join(merged, ["path", "landing_id"], "left_anti").select("path"))
-    affected = _doc_ids_of(changed).where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
-
-    scratch = scratch_path(spark, "merge")
-    affected.write.parquet(f"{scratch}/affected")
-    affected = spark.read.parquet(f"{scratch}/affected")
-    merged.write.parquet(f"{scratch}/state")
-    merged = spark.read.parquet(f"{scratch}/state")
-
-    touched_state = _doc_ids_of(merged).join(affected, "doc_id", "left_semi").drop("doc_id")
-    fresh = LandedCorpus(touched_state, lines, stop_words).postings
-    stored = spark.read.parquet(f"{store_dir}/postings")
-    buckets = affected.select(_bucket(F.col("doc_id")).alias("bucket")).distinct()
-    kept = stored.join(F.broadcast(buckets), "bucket", "left_semi").join(affected, "doc_id", "left_anti")
-    rewritten = kept.select("term", "doc_id").unionByName(fresh.select("term", "doc_id"))
-    rewritten = rewritten.withColumn("bucket", _bucket(F.col("doc_id")))
-    rewritten.write.parquet(f"{scratch}/buckets")
-
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(f"{scratch}/buckets").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{store_dir}/postings"
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    merged.write.mode("overwrite").parquet(f"{store_dir}/state")
-    return spark.read.parquet(f"{store_dir}/postings").select("term", "doc_id")
-
-
 def update_index_from_landings(
     spark: SparkSession, folder: str, cut: dt.datetime = MERGE_CUT, store_dir: str | None = None
 ) -> DataFrame:
-    """Index the notices landed before ``cut``, then merge the later ones into that table."""
-    store = (store_dir or scratch_path(spark, "incremental-index")).rstrip("/")
+    """Index the notices landed before ``cut``, then merge the later ones into that table.
+
+    The stored table keeps per-path current versions between runs, and a merge rewrites
+    only the buckets of the documents it touches; rerunning it changes nothing.
+    """
+    store = IndexStore(spark, store_dir or scratch_path(spark, "incremental-index"))
     c = LandedCorpus.from_folder(spark, folder)
     cut_ts = F.lit(cut).cast("timestamp")
-    if not path_exists(spark, f"{store}/state"):
-        early = LandedCorpus(c.landings.where(F.col("landed_at") < cut_ts), c.lines, c.stop_words)
-        build_stored_index(early, store)
-    late = c.landings.where(F.col("landed_at") >= cut_ts)
-    return merge_landings(spark, store, late, c.lines, c.stop_words)
+    if not store.exists:
+        store.build(LandedCorpus(c.landings.where(F.col("landed_at") < cut_ts), c.lines, c.stop_words))
+    store.merge(c.landings.where(F.col("landed_at") >= cut_ts), c.lines, c.stop_words)
+    return store.postings()

@@ -18,7 +18,7 @@ from wordweave.plans.corpus import LandedCorpus
 from wordweave.session import read_table
 
 # Query used by the search job when none is given.
-DEFAULT_SEARCH_QUERY = "Rivers flooding, the water!"
+DEFAULT_SEARCH_QUERY = "The Beafengs, Thilglairnzal."
 
 
 def corpus(spark: SparkSession, folder: str) -> LandedCorpus:

@@ -38,6 +38,18 @@ def bucket_of(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(INDEX_BUCKETS)).cast("int")
 
 
+def bucket_placeholders(buckets: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One all-null row per bucket, so that a rewritten bucket is never empty.
+
+    Dynamic partition overwrite replaces only the partitions present in the output; a
+    bucket whose last rows were removed would otherwise keep its stale files.  Readers
+    drop these rows.
+    """
+    return buckets.select(
+        *[F.lit(None).cast(t).alias(c) for c, t in columns.items()], F.col("bucket")
+    )
+
+
 def _doc_id_of_path(df: DataFrame) -> DataFrame:
     _, doc_id = ld.classify_file_name(ld.file_name_of(F.col("path")))
     return df.withColumn("doc_id", doc_id)
@@ -75,7 +87,11 @@ class IndexStore:
         return self.spark.read.parquet(f"{self.path}/state")
 
     def counts(self) -> DataFrame:
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/counts")
+        return (
+            self.spark.read.schema(COUNTS_SCHEMA)
+            .parquet(f"{self.path}/counts")
+            .where(F.col("doc_id").isNotNull())
+        )
 
     def postings(self) -> DataFrame:
         return self.counts().select("term", "doc_id")
@@ -106,7 +122,8 @@ class IndexStore:
         fresh.select("doc_id", "term", "n").write.parquet(f"{scratch}/fresh")
         fresh = spark.read.parquet(f"{scratch}/fresh")
         rewritten = kept.unionByName(fresh).withColumn("bucket", bucket_of(F.col("doc_id")))
-        rewritten.write.parquet(f"{scratch}/buckets")
+        placeholders = bucket_placeholders(buckets, {"doc_id": "long", "term": "string", "n": "long"})
+        rewritten.unionByName(placeholders).write.parquet(f"{scratch}/buckets")
 
         previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -22,7 +22,7 @@ from wordweave.operators import kmeans as km
 from wordweave.operators import text_chain as tc
 from wordweave.session import path_exists, scratch_path
 from wordweave.sources import landings as ld
-from wordweave.sources.index_store import STATE_SCHEMA, IndexStore
+from wordweave.sources.index_store import STATE_SCHEMA, IndexStore, bucket_placeholders
 
 LANDING_SCHEMA = STATE_SCHEMA
 LANDING_SCHEMA_COLUMNS = ["path", "landing_id", "event", "size_bytes", "modified_at", "landed_at"]
@@ -122,15 +122,19 @@ def maintain_term_labels(
         postings = store.postings().join(touched, "term", "left_semi")
         fresh = km.assign_terms(postings, model, norms).withColumn("bucket", _term_bucket(F.col("term")))
         buckets = touched.select(_term_bucket(F.col("term")).alias("bucket")).distinct()
-        old = spark.read.schema(LABEL_SCHEMA).parquet(labels_dir)
+        old = spark.read.schema(LABEL_SCHEMA).parquet(labels_dir).where(F.col("term").isNotNull())
         kept = old.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, "term", "left_anti")
-        kept.unionByName(fresh.select("term", "cluster_id", "bucket")).write.parquet(f"{scratch}/labels")
+        placeholders = bucket_placeholders(buckets, {"term": "string", "cluster_id": "int"})
+        kept.unionByName(fresh.select("term", "cluster_id", "bucket")).unionByName(placeholders).write.parquet(
+            f"{scratch}/labels"
+        )
         _overwrite_buckets(spark.read.parquet(f"{scratch}/labels"), labels_dir)
 
     store = IndexStore(spark, store_dir)
     store_holder.append(store)
     maintain_index(stream, lines, stop_words, store_dir, checkpoint_dir, after_merge=relabel)
-    return spark.read.schema(LABEL_SCHEMA).parquet(labels_dir).select("term", "cluster_id")
+    labels = spark.read.schema(LABEL_SCHEMA).parquet(labels_dir)
+    return labels.where(F.col("term").isNotNull()).select("term", "cluster_id")
 
 
 def maintain_first_seen(

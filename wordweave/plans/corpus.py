@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordweave.operators import index as ix
 from wordweave.operators import text_chain as tc
-from wordweave.session import read_table
+from wordweave.session import materialize, read_table
 from wordweave.sources import landings as ld
 
 
@@ -70,10 +70,10 @@ class LandedCorpus:
         """(doc_id, word, n): kept words pre-aggregated per document.
 
         Both the vocabulary and the per-document counts read this relation, so it is
-        checkpointed once (reliably, to the checkpoint folder) instead of running the
-        scan and text chain twice.
+        written once to the shared checkpoint folder instead of running the scan and text
+        chain twice.
         """
-        return tc.word_counts(self.kept_words).checkpoint(eager=True)
+        return materialize(tc.word_counts(self.kept_words), "word-counts")
 
     @cached_property
     def vocabulary(self) -> DataFrame:

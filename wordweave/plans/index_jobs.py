@@ -15,7 +15,7 @@ from wordweave.functions.text import LETTER_RUN_PATTERN, clean_token, split_toke
 from wordweave.operators import index as ix
 from wordweave.operators import text_chain as tc
 from wordweave.plans.corpus import LandedCorpus
-from wordweave.session import read_table
+from wordweave.session import read_table, spread
 
 # Query used by the search job when none is given.
 DEFAULT_SEARCH_QUERY = "The Beafengs, Thilglairnzal."
@@ -120,14 +120,14 @@ def _document_words(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 def word_document_index(spark: SparkSession, folder: str) -> DataFrame:
     """Unstemmed index of the documents table: documents containing each kept word."""
-    documents = read_table(spark, folder, "documents")
+    documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
     stop_list = tc.read_stop_list(read_table(spark, folder, "stop_words"))
     return ix.word_document_index(_document_words(documents, stop_list))
 
 
 def term_vectors_dense(spark: SparkSession, folder: str) -> DataFrame:
     """Each term of the documents table as a 0/1 vector over all documents in id order."""
-    documents = read_table(spark, folder, "documents")
+    documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
     stop_list = tc.read_stop_list(read_table(spark, folder, "stop_words"))
     kept = _document_words(documents, stop_list)
     pairs = ix.postings_from_words(kept)
@@ -144,7 +144,7 @@ def stem_documents(spark: SparkSession, folder: str) -> DataFrame:
     stemmed once and joined back; the pieces are reassembled in order per document.
     Null text stays null.
     """
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
     pieces = documents.select(
         "doc_id",
         F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(LETTER_RUN_PATTERN), 0)).alias("pos", "piece"),

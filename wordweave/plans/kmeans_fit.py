@@ -7,9 +7,10 @@ grow with the number of rounds.  A round folder counts only once its commit mark
 (``_SUCCESS``) exists, so a restart continues after the last complete round and rewrites
 a partly written one.
 
-The postings are repartitioned by term and checkpointed once.  The assignment then runs
+The postings are stored once as a table bucketed by term.  The assignment then runs
 without a shuffle of the postings (the per-document centroid side is broadcast when its
-size allows) and the update joins postings and labels that share the same partitioning.
+size allows, and the per-term sums need no exchange), and the update joins postings and
+labels that share the same partitioning.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweave.operators import kmeans as km
-from wordweave.session import list_children, path_exists
+from wordweave.session import bucketed_table, list_children, path_exists
 
 ROUND_PREFIX = "round="
 
 
 def prepare_postings(postings: DataFrame) -> DataFrame:
-    """Postings hash-partitioned by term and checkpointed (reliable, lineage cut)."""
-    return postings.select("term", "doc_id").repartition("term").checkpoint(eager=True)
+    """Postings stored once as a table bucketed by term (lineage cut, partitioning kept)."""
+    return bucketed_table(postings.select("term", "doc_id"), "kmeans-postings", "term")
 
 
 def round_path(run_dir: str, r: int) -> str:

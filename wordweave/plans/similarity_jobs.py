@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordweave.operators import similarity as sim
 from wordweave.operators import sketches as sk
 from wordweave.plans.corpus import LandedCorpus
+from wordweave.session import materialize
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,12 +19,12 @@ def _postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_terms(spark: SparkSession, folder: str) -> DataFrame:
     """For the 20 most widespread terms, the ten terms with the most similar document sets."""
-    return sim.nearest_terms(_postings(spark, folder).checkpoint(eager=True))
+    return sim.nearest_terms(materialize(_postings(spark, folder), "postings"))
 
 
 def term_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of terms sharing at least max(2, ceil(1% of documents)) documents."""
-    postings = _postings(spark, folder).checkpoint(eager=True)
+    postings = materialize(_postings(spark, folder), "postings")
     n_docs = postings.select("doc_id").distinct().count()
     return sim.cooccurring_pairs(postings, sim.min_shared_documents(n_docs))
 
@@ -35,7 +36,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Count-min estimate of every term's document frequency (never under-counted)."""
-    postings = _postings(spark, folder).checkpoint(eager=True)
+    postings = materialize(_postings(spark, folder), "postings")
     stats = postings.agg(F.count(F.lit(1)).alias("p"), F.countDistinct("doc_id").alias("d")).first()
     allowed = math.ceil(0.001 * stats.d)
     return sk.count_min_document_frequency(postings, sk.cms_width(stats.p, allowed))

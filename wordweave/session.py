@@ -96,3 +96,42 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of recomputing the
+    plan) and, unlike an eager RDD checkpoint, computes the input only once.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def bucketed_table(df: DataFrame, name: str, column: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as a table bucketed and sorted by ``column`` below the checkpoint root.
+
+    Scans of the table report hash partitioning on ``column``, so aggregations and joins
+    on it run without shuffling the table again.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, name)
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(n, column).sortBy(column).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Repartition a relation that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs are already split by the file scan and pass through unchanged; a small,
+    CPU-heavy input (one row group of long texts) would otherwise run in a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    n = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, key) if key else df.repartition(n)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wordweave.operators import embeddings as em
@@ -94,3 +95,33 @@ def test_kmeans_matches_numpy(spark):
     want[4] = 0
     got = {r.vec_id: r.cluster_id for r in em.kmeans(em.vectors(table), width, k, iterations, seed).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "iterations,labels",
+    [(0, [0, 1, 1, 1]), (1, [0, 0, 1, 1]), (2, [0, 0, 1, 1])],
+)
+def test_point_that_moves(spark, iterations, labels):
+    # The hand-traced case: vectors [1,0], [3,1], [1,3], [0,1] from centroids [1,0], [2,1].
+    vecs = spark.createDataFrame(
+        [(0, [1.0, 0.0]), (1, [3.0, 1.0]), (2, [1.0, 3.0]), (3, [0.0, 1.0])], "vec_id long, vec array<double>"
+    )
+    out = em.kmeans(vecs, 2, 2, iterations, 0, start=[(0, [1.0, 0.0]), (1, [2.0, 1.0])])
+    assert [r.cluster_id for r in out.orderBy("vec_id").collect()] == labels
+
+
+def test_vector_edge_cases(spark):
+    # Hand-traced distance cases: ties, no shared dimension, zero vector, zero centroid.
+    cases = [
+        ([1.0, 1.0], [(0, [1.0, 0.0]), (1, [0.0, 1.0])], 0),
+        ([1.0, 0.0], [(0, [-1.0, 0.0]), (1, [0.0, 1.0])], 1),
+        ([0.0, 0.0], [(0, [1.0, 0.0]), (1, [0.0, 1.0])], 0),
+        ([1.0, 0.0], [(0, [0.0, 0.0]), (1, [1.0, 1.0])], 1),
+    ]
+    for v, cents, want in cases:
+        df = spark.createDataFrame([(0, v)], "vec_id long, vec array<double>")
+        assert df.select(em.nearest(em.distances_column(cents))).first()[0] == want
+    df = spark.createDataFrame([(0, [1.0, 0.0])], "vec_id long, vec array<double>")
+    cents = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])]
+    got = [d.distance for d in df.select(em.distances_column(cents).alias("d")).first().d]
+    assert [round(x, 6) for x in got] == [0.0, 0.292893, 1.0, 2.0]

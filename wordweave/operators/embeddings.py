@@ -123,15 +123,21 @@ def seeded_centroids(k: int, n_dims: int, seed: int, spark) -> DataFrame:
 
 
 def kmeans(
-    vecs: DataFrame, n_dims: int, k: int, iterations: int, seed: int
+    vecs: DataFrame,
+    n_dims: int,
+    k: int,
+    iterations: int,
+    seed: int,
+    start: list[tuple[int, list[float]]] | None = None,
 ) -> DataFrame:
     """Cosine k-means with raw means; returns (vec_id, cluster_id) after a final pass.
 
-    Rows without a vector go to cluster 0 and never enter a mean; a cluster without
-    members keeps its previous centroid.
+    Starts from seeded centroids, or from ``start`` ([(cluster_id, dense values)]) when
+    given.  Rows without a vector go to cluster 0 and never enter a mean; a cluster
+    without members keeps its previous centroid.
     """
     spark = vecs.sparkSession
-    cents = collect_centroids(seeded_centroids(k, n_dims, seed, spark), "cluster_id", n_dims)
+    cents = start or collect_centroids(seeded_centroids(k, n_dims, seed, spark), "cluster_id", n_dims)
     labelled = None
     for _ in range(iterations + 1):
         labelled = vecs.select(

@@ -1,7 +1,7 @@
 -- Long-form centroids of the well-formed centroid files.
 WITH l AS (
   SELECT DISTINCT file_name, line_no, string_split_regex(trim(line), ' +') AS pieces
-  FROM centroid_files WHERE trim(line) <> ''
+  FROM centroid_files WHERE NOT regexp_full_match(line, '\s*')
 ),
 judged AS (
   SELECT file_name

@@ -30,7 +30,7 @@ class ParsedCentroids:
 
 def parse_centroid_files(lines: DataFrame) -> ParsedCentroids:
     """Parse (file_name, line_no, line) rows of centroid files into long-form centroids."""
-    content = lines.dropDuplicates(["file_name", "line_no"]).where(F.trim(F.col("line")) != "")
+    content = lines.dropDuplicates(["file_name", "line_no"]).where(~F.col("line").rlike("^\\s*$"))
     pieces = content.select(
         "file_name",
         "line_no",

@@ -20,7 +20,7 @@ def _seeded(seed: int, c: int, d: int) -> float:
     return int(hashlib.md5(f"{seed}:{c}:{d}".encode()).hexdigest()[:6], 16) / 16777216
 
 
-def _brute_force(postings, k, iterations, seed=None, start=None, dims_limit=None):
+def _brute_force(postings, k, iterations, seed=None, start=None, distance_dims=None):
     terms = sorted({t for t, _ in postings})
     docs = sorted({d for _, d in postings})
     ti = {t: i for i, t in enumerate(terms)}
@@ -32,7 +32,7 @@ def _brute_force(postings, k, iterations, seed=None, start=None, dims_limit=None
         cents = np.array([[_seeded(seed, c, d) for d in docs] for c in range(k)])
     else:
         cents = start
-    mask = np.array([d < dims_limit for d in docs]) if dims_limit is not None else np.ones(len(docs), bool)
+    mask = np.array([d < distance_dims for d in docs]) if distance_dims is not None else np.ones(len(docs), bool)
 
     def assign(c):
         xv = x[:, mask]
@@ -56,12 +56,12 @@ def _brute_force(postings, k, iterations, seed=None, start=None, dims_limit=None
     return dict(zip(terms, assign(cents).tolist())), cents, docs
 
 
-@pytest.mark.parametrize("dims_limit", [None, 6])
-def test_fit_matches_brute_force(spark, sf0001, dims_limit):
+@pytest.mark.parametrize("distance_dims", [None, 6])
+def test_fit_matches_brute_force(spark, sf0001, distance_dims):
     corpus = LandedCorpus.from_folder(spark, sf0001)
     postings = [(r.term, r.doc_id) for r in corpus.postings.collect()]
-    want, cents, docs = _brute_force(postings, 6, 3, seed=42, dims_limit=dims_limit)
-    if dims_limit is None:
+    want, cents, docs = _brute_force(postings, 6, 3, seed=42, distance_dims=distance_dims)
+    if distance_dims is None:
         got = {r.term: r.cluster_id for r in cluster_jobs.cluster_members(spark, sf0001).collect()}
         values = {(r.cluster_id, r.doc_id): r.value for r in cluster_jobs.fit_term_centroids(spark, sf0001).collect()}
         expect_values = {
@@ -98,14 +98,14 @@ FIRST_SIX = {
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 2, 3])
-@pytest.mark.parametrize("dims_limit,expected", [(None, ALL_DIMS), (6, FIRST_SIX)])
-def test_twelve_documents_end_to_end(spark, iterations, dims_limit, expected):
+@pytest.mark.parametrize("distance_dims,expected", [(None, ALL_DIMS), (6, FIRST_SIX)])
+def test_twelve_documents_end_to_end(spark, iterations, distance_dims, expected):
     postings = kf.prepare_postings(_twelve_documents(spark))
     onehot = [(c, d, 1.0 if d in (c, c + 6) else 0.0) for c in range(6) for d in range(12)]
     start = km.model_from_values(spark.createDataFrame(onehot, "cluster_id int, doc_id long, value double"))
-    fit = kf.fit(postings, start, iterations, scratch_path(spark, "twelve"), dims_limit=dims_limit, prepared=True)
-    norms = km.cluster_norms(fit.model, dims_limit)
-    labels = km.assign_terms(postings, fit.model, norms, dims_limit=dims_limit)
+    fit = kf.fit(postings, start, iterations, scratch_path(spark, "twelve"), distance_dims=distance_dims, prepared=True)
+    norms = km.cluster_norms(fit.model, distance_dims)
+    labels = km.assign_terms(postings, fit.model, norms, distance_dims=distance_dims)
     got = {}
     for r in labels.collect():
         got.setdefault(r.cluster_id, []).append(r.term)

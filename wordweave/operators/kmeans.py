@@ -11,9 +11,11 @@ over the cluster size, so dot products are sums of integers (exact in doubles) a
 squared norms are summed as exact decimals.  Ties therefore stay ties on any cluster.
 
 Per round the plan is: join the postings with the centroids pivoted to one row per
-document (k numerators), sum per term (map-side partial sums, one shuffle by term), pick
-the best cluster, then count members per (cluster, document) for the new centroids.  The
-per-document centroid side is broadcast only after its row count has been checked.
+document (k numerators), sum per term, pick the best cluster, then count members per
+(cluster, document) for the new centroids.  With postings bucketed by term, the per-term
+sums and the label join need no exchange; only the small per-(cluster, document) counts
+are shuffled, after map-side partial aggregation.  The per-document centroid side is
+broadcast only after its row count has been checked; otherwise it is shuffled by document.
 """
 
 from __future__ import annotations
@@ -77,9 +79,9 @@ class ClusterNorms:
     norms: dict[int, float]
 
 
-def cluster_norms(model: DataFrame, dims_limit: int | None = None) -> ClusterNorms:
+def cluster_norms(model: DataFrame, distance_dims: int | None = None) -> ClusterNorms:
     """Collect the k cluster norms (k is bounded by the caller's parameter)."""
-    m = model if dims_limit is None else model.where(F.col("doc_id") < dims_limit)
+    m = model if distance_dims is None else model.where(F.col("doc_id") < distance_dims)
     exact = F.sum(F.col("num").cast("decimal(20,0)") * F.col("num").cast("decimal(20,0)"))
     stats = model.select("cluster_id").distinct().join(
         m.groupBy("cluster_id").agg(
@@ -103,9 +105,9 @@ def cluster_norms(model: DataFrame, dims_limit: int | None = None) -> ClusterNor
     return ClusterNorms(sorted(norms), norms)
 
 
-def _centroids_by_doc(model: DataFrame, cluster_ids: list[int], dims_limit: int | None) -> DataFrame:
+def _centroids_by_doc(model: DataFrame, cluster_ids: list[int], distance_dims: int | None) -> DataFrame:
     """One row per document with the k centroid numerators as columns c<id>."""
-    m = model if dims_limit is None else model.where(F.col("doc_id") < dims_limit)
+    m = model if distance_dims is None else model.where(F.col("doc_id") < distance_dims)
     return m.groupBy("doc_id").agg(
         *[F.sum(F.when(F.col("cluster_id") == c, F.col("num"))).alias(f"c{c}") for c in cluster_ids]
     )
@@ -120,15 +122,15 @@ def term_scores(
     postings: DataFrame,
     model: DataFrame,
     norms: ClusterNorms,
-    dims_limit: int | None = None,
+    distance_dims: int | None = None,
     n_dims_hint: int | None = None,
 ) -> DataFrame:
     """Per term: df (its dimensions) and cos<id> for every cluster (null if a norm is 0).
 
-    Terms without any posting inside ``dims_limit`` are absent.
+    Terms without any posting inside ``distance_dims`` are absent.
     """
-    pts = postings if dims_limit is None else postings.where(F.col("doc_id") < dims_limit)
-    by_doc = _maybe_broadcast(_centroids_by_doc(model, norms.cluster_ids, dims_limit), n_dims_hint)
+    pts = postings if distance_dims is None else postings.where(F.col("doc_id") < distance_dims)
+    by_doc = _maybe_broadcast(_centroids_by_doc(model, norms.cluster_ids, distance_dims), n_dims_hint)
     joined = pts.join(by_doc, "doc_id", "left")
     sums = joined.groupBy("term").agg(
         F.count(F.lit(1)).alias("df"),
@@ -164,20 +166,20 @@ def assign_terms(
     postings: DataFrame,
     model: DataFrame,
     norms: ClusterNorms | None = None,
-    dims_limit: int | None = None,
+    distance_dims: int | None = None,
     all_terms: DataFrame | None = None,
     n_dims_hint: int | None = None,
 ) -> DataFrame:
     """Label every term with its nearest centroid: (term, cluster_id).
 
-    With ``dims_limit``, only dimensions below it count; terms left without any of them
+    With ``distance_dims``, only dimensions below it count; terms left without any of them
     have null distances everywhere and go to cluster 0 (pass ``all_terms`` or the
     postings' terms are used).
     """
-    norms = norms or cluster_norms(model, dims_limit)
-    scores = term_scores(postings, model, norms, dims_limit, n_dims_hint)
+    norms = norms or cluster_norms(model, distance_dims)
+    scores = term_scores(postings, model, norms, distance_dims, n_dims_hint)
     labels = scores.select("term", best_cluster(scores, norms).alias("cluster_id"))
-    if dims_limit is None:
+    if distance_dims is None:
         return labels
     terms = all_terms if all_terms is not None else postings.select("term").distinct()
     fallback = min(norms.cluster_ids) if norms.cluster_ids else 0

@@ -43,7 +43,7 @@ def fitted_terms(
     k: int = K,
     iterations: int = ITERATIONS,
     seed: int = SEED,
-    dims_limit: int | None = None,
+    distance_dims: int | None = None,
     keep_labels: bool = False,
     until_stable: bool = False,
     run_dir: str | None = None,
@@ -58,7 +58,7 @@ def fitted_terms(
         start,
         iterations,
         run_dir or scratch_path(spark, "term-kmeans"),
-        dims_limit=dims_limit,
+        distance_dims=distance_dims,
         keep_labels=keep_labels,
         until_stable=until_stable,
         prepared=True,
@@ -157,10 +157,10 @@ def kmeans_best_of_seeds(spark: SparkSession, folder: str, seeds: tuple[int, ...
 
 def kmeans_fit_first_k_dims(spark: SparkSession, folder: str) -> DataFrame:
     """The original clustering, whose distances look only at documents 0..k-1."""
-    f = fitted_terms(spark, folder, dims_limit=K)
+    f = fitted_terms(spark, folder, distance_dims=K)
     all_terms = f.postings.select("term").distinct()
     norms = km.cluster_norms(f.fit.model, K)
-    return km.assign_terms(f.postings, f.fit.model, norms, dims_limit=K, all_terms=all_terms)
+    return km.assign_terms(f.postings, f.fit.model, norms, distance_dims=K, all_terms=all_terms)
 
 
 def _model_from_file(spark: SparkSession, folder: str, file_name: str) -> DataFrame:

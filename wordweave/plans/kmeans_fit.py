@@ -69,7 +69,7 @@ def fit(
     start: DataFrame,
     iterations: int,
     run_dir: str,
-    dims_limit: int | None = None,
+    distance_dims: int | None = None,
     stop_after: int | None = None,
     keep_labels: bool = False,
     until_stable: bool = False,
@@ -87,7 +87,6 @@ def fit(
         raise ValueError("iterations must be at least 0")
     spark = postings.sparkSession
     pts = postings if prepared else prepare_postings(postings)
-    n_dims = None if dims_limit is not None else None
 
     done = complete_rounds(spark, run_dir)
     if done:
@@ -97,12 +96,12 @@ def fit(
         r = 0
         model = save_round(start, run_dir, 0)
     labels_out: list[DataFrame] = []
-    all_terms = pts.select("term").distinct() if dims_limit is not None else None
+    all_terms = pts.select("term").distinct() if distance_dims is not None else None
 
     def assign(m: DataFrame, norms: km.ClusterNorms) -> DataFrame:
-        return km.assign_terms(pts, m, norms, dims_limit, all_terms, n_dims)
+        return km.assign_terms(pts, m, norms, distance_dims, all_terms)
 
-    norms = km.cluster_norms(model, dims_limit)
+    norms = km.cluster_norms(model, distance_dims)
     previous = None
     if keep_labels or until_stable:
         previous = _save_labels(assign(model, norms), run_dir, r)
@@ -113,7 +112,7 @@ def fit(
         labels = previous if previous is not None else assign(model, norms)
         model = save_round(km.update_centroids(pts, labels, model), run_dir, r + 1)
         r += 1
-        norms = km.cluster_norms(model, dims_limit)
+        norms = km.cluster_norms(model, distance_dims)
         if keep_labels or until_stable:
             current = _save_labels(assign(model, norms), run_dir, r)
             labels_out.append(current)

@@ -144,3 +144,34 @@ def test_bad_arguments_fail_before_work(spark, sf0001):
         cluster_jobs.cluster_terms_run(spark, sf0001, k=0)
     with pytest.raises(ValueError):
         cluster_jobs.cluster_terms_run(spark, sf0001, iterations=-1)
+
+
+@pytest.mark.parametrize("distance_dims", [None, 6])
+def test_salted_hot_terms_give_the_same_fit(spark, sf0001, distance_dims):
+    corpus = LandedCorpus.from_folder(spark, sf0001)
+    postings = [(r.term, r.doc_id) for r in corpus.postings.collect()]
+    want, _, _ = _brute_force(postings, 6, 2, seed=42, distance_dims=distance_dims)
+    pts = kf.prepare_postings(corpus.postings, hot_threshold=1)
+    assert pts.where("hot").count() > 0 and pts.where("salt > 0").count() > 0
+    start = km.init_centroids(pts.select("doc_id"), 6, 42)
+    fit = kf.fit(pts, start, 2, scratch_path(spark, "salted"), distance_dims=distance_dims, prepared=True)
+    norms = km.cluster_norms(fit.model, distance_dims)
+    labels = km.assign_terms(pts, fit.model, norms, distance_dims=distance_dims)
+    assert {r.term: r.cluster_id for r in labels.collect()} == want
+
+
+def test_update_joins_bucketed_postings_without_exchange(spark, sf0001):
+    corpus = LandedCorpus.from_folder(spark, sf0001)
+    pts = kf.prepare_postings(corpus.postings, hot_threshold=1)
+    model = km.init_centroids(pts.select("doc_id"), 6, 42)
+    labels = km.assign_terms(pts, model, keep_hot=True)
+    plan = km.update_centroids(pts, labels, model)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    joined_scans = [
+        i for i, line in enumerate(lines)
+        if "kmeans_postings" in line and "salt" in line and "term" in line
+    ]
+    assert joined_scans
+    for i in joined_scans:
+        assert "Bucketed: true" in lines[i]
+        assert "Exchange" not in lines[i - 1]

@@ -29,6 +29,8 @@ from wordweave.session import SMALL_SIDE_ROWS, collect_small, row_count_at_most
 
 SEED_SCALE = 16777216  # 2**24: six hex digits of an MD5 digest
 MAX_CLUSTERS = 10_000
+# A hot term's postings are spread over this many salts (see kmeans_fit.prepare_postings).
+HOT_TERM_SALTS = 64
 
 
 def seeded_unit_value(seed: Column | int, cluster_id: Column, dim: Column) -> Column:
@@ -132,11 +134,22 @@ def term_scores(
     pts = postings if distance_dims is None else postings.where(F.col("doc_id") < distance_dims)
     by_doc = _maybe_broadcast(_centroids_by_doc(model, norms.cluster_ids, distance_dims), n_dims_hint)
     joined = pts.join(by_doc, "doc_id", "left")
-    sums = joined.groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"),
-        *[F.coalesce(F.sum(f"c{c}"), F.lit(0.0)).alias(f"dot{c}") for c in norms.cluster_ids],
-    )
-    cols = [F.col("term"), F.col("df")]
+    dots = [F.coalesce(F.sum(f"c{c}"), F.lit(0.0)).alias(f"dot{c}") for c in norms.cluster_ids]
+    if "salt" in pts.columns:
+        # Salted postings: sum per (term, salt) inside each bucket, then per term.
+        partial = joined.groupBy("term", "salt").agg(
+            F.count(F.lit(1)).alias("df"), *dots, F.max("hot").alias("hot")
+        )
+        sums = partial.groupBy("term").agg(
+            F.sum("df").alias("df"),
+            *[F.sum(f"dot{c}").alias(f"dot{c}") for c in norms.cluster_ids],
+            F.max("hot").alias("hot"),
+        )
+    else:
+        sums = joined.groupBy("term").agg(F.count(F.lit(1)).alias("df"), *dots).withColumn(
+            "hot", F.lit(False)
+        )
+    cols = [F.col("term"), F.col("df"), F.col("hot")]
     for c in norms.cluster_ids:
         norm = norms.norms[c]
         if norm == 0.0:
@@ -169,23 +182,28 @@ def assign_terms(
     distance_dims: int | None = None,
     all_terms: DataFrame | None = None,
     n_dims_hint: int | None = None,
+    keep_hot: bool = False,
 ) -> DataFrame:
     """Label every term with its nearest centroid: (term, cluster_id).
 
     With ``distance_dims``, only dimensions below it count; terms left without any of them
     have null distances everywhere and go to cluster 0 (pass ``all_terms`` or the
-    postings' terms are used).
+    postings' terms are used).  ``keep_hot`` keeps the hot-term flag of salted postings,
+    which the centroid update needs.
     """
     norms = norms or cluster_norms(model, distance_dims)
     scores = term_scores(postings, model, norms, distance_dims, n_dims_hint)
-    labels = scores.select("term", best_cluster(scores, norms).alias("cluster_id"))
-    if distance_dims is None:
-        return labels
-    terms = all_terms if all_terms is not None else postings.select("term").distinct()
-    fallback = min(norms.cluster_ids) if norms.cluster_ids else 0
-    return terms.join(labels, "term", "left").select(
-        "term", F.coalesce("cluster_id", F.lit(fallback)).cast("int").alias("cluster_id")
-    )
+    labels = scores.select("term", best_cluster(scores, norms).alias("cluster_id"), "hot")
+    if distance_dims is not None:
+        if all_terms is None:
+            hot = F.max("hot") if "hot" in postings.columns else F.lit(False)
+            all_terms = postings.groupBy("term").agg(hot.alias("hot"))
+        fallback = min(norms.cluster_ids) if norms.cluster_ids else 0
+        terms = all_terms if "hot" in all_terms.columns else all_terms.withColumn("hot", F.lit(False))
+        labels = terms.join(labels.drop("hot"), "term", "left").select(
+            "term", F.coalesce("cluster_id", F.lit(fallback)).cast("int").alias("cluster_id"), "hot"
+        )
+    return labels if keep_hot else labels.drop("hot")
 
 
 def term_distances(postings: DataFrame, model: DataFrame, norms: ClusterNorms | None = None) -> DataFrame:
@@ -223,10 +241,21 @@ def update_centroids(postings: DataFrame, labels: DataFrame, previous: DataFrame
     num = members containing the document, den = members.  A cluster without members keeps
     its previous centroid.
     """
-    counts = (
-        postings.join(labels, "term")
-        .groupBy("cluster_id", "doc_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("num"))
+    if "salt" in postings.columns and "hot" in labels.columns:
+        # Give each hot term's label to every salt, partitioned like the bucketed postings,
+        # so the join stays local to each bucket.
+        n = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(
+            F.col("hot"), F.sequence(F.lit(0), F.lit(HOT_TERM_SALTS - 1))
+        ).otherwise(F.array(F.lit(0)))
+        expanded = labels.select("term", "cluster_id", F.explode(salts).alias("salt")).repartition(
+            n, "term", "salt"
+        )
+        members = postings.join(expanded, ["term", "salt"])
+    else:
+        members = postings.join(labels.select("term", "cluster_id"), "term")
+    counts = members.groupBy("cluster_id", "doc_id").agg(
+        F.count(F.lit(1)).cast("double").alias("num")
     )
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("double").alias("den"))
     fresh = counts.join(F.broadcast(sizes), "cluster_id").select("cluster_id", "doc_id", "num", "den")

@@ -7,28 +7,61 @@ grow with the number of rounds.  A round folder counts only once its commit mark
 (``_SUCCESS``) exists, so a restart continues after the last complete round and rewrites
 a partly written one.
 
-The postings are stored once as a table bucketed by term.  The assignment then runs
+The postings are stored once as a table bucketed by (term, salt), where only hot terms
+(far more postings than an average bucket) get a nonzero salt.  The assignment then runs
 without a shuffle of the postings (the per-document centroid side is broadcast when its
-size allows, and the per-term sums need no exchange), and the update joins postings and
-labels that share the same partitioning.
+size allows; per-term sums are combined inside each bucket before a small shuffle of one
+row per term and salt), and the update joins postings and salted labels that share the
+same partitioning.  A term found in most documents therefore never lands in one task.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweave.operators import kmeans as km
-from wordweave.session import bucketed_table, list_children, path_exists
+from wordweave.session import bucketed_table, collect_small, list_children, materialize, path_exists
 
 ROUND_PREFIX = "round="
+# Smallest number of postings for a term to count as hot.
+MIN_HOT_DOCS = 1000
 
 
-def prepare_postings(postings: DataFrame) -> DataFrame:
-    """Postings stored once as a table bucketed by term (lineage cut, partitioning kept)."""
-    return bucketed_table(postings.select("term", "doc_id"), "kmeans-postings", "term")
+def prepare_postings(postings: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+    """Postings stored once as a table bucketed by (term, salt): lineage cut, layout kept.
+
+    A term is hot when it has more postings than a quarter of an average bucket (at least
+    MIN_HOT_DOCS); there are at most 4 x buckets such terms, so the set is collected.  A hot
+    term's postings get a salt from their document id and spread over HOT_TERM_SALTS
+    buckets; every other term has salt 0 and stays in one bucket.  Columns: term, doc_id,
+    salt, hot.
+    """
+    spark = postings.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = materialize(postings.select("term", "doc_id"), "kmeans-postings-flat")
+    if hot_threshold is None:
+        total = stored.count()
+        hot_threshold = max(MIN_HOT_DOCS, math.ceil(total / (4 * buckets)))
+    hot_rows = collect_small(
+        stored.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_threshold),
+        max(4 * buckets, 1) if hot_threshold >= MIN_HOT_DOCS else 1_000_000,
+        "the hot-term set",
+    )
+    hot = F.col("term").isin([r.term for r in hot_rows]) if hot_rows else F.lit(False)
+    salted = stored.select(
+        "term",
+        "doc_id",
+        F.when(hot, F.pmod(F.xxhash64("doc_id"), F.lit(km.HOT_TERM_SALTS)))
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("salt"),
+        hot.alias("hot"),
+    )
+    return bucketed_table(salted, "kmeans-postings", ["term", "salt"], buckets)
 
 
 def round_path(run_dir: str, r: int) -> str:
@@ -96,10 +129,13 @@ def fit(
         r = 0
         model = save_round(start, run_dir, 0)
     labels_out: list[DataFrame] = []
-    all_terms = pts.select("term").distinct() if distance_dims is not None else None
+    all_terms = None
+    if distance_dims is not None:
+        hot = F.max("hot") if "hot" in pts.columns else F.lit(False)
+        all_terms = pts.groupBy("term").agg(hot.alias("hot"))
 
     def assign(m: DataFrame, norms: km.ClusterNorms) -> DataFrame:
-        return km.assign_terms(pts, m, norms, distance_dims, all_terms)
+        return km.assign_terms(pts, m, norms, distance_dims, all_terms, keep_hot=True)
 
     norms = km.cluster_norms(model, distance_dims)
     previous = None
@@ -126,6 +162,7 @@ def fit(
 
 
 def _save_labels(labels: DataFrame, run_dir: str, r: int) -> DataFrame:
+    """Write one assignment pass (term, cluster_id, hot) and read it back."""
     path = f"{run_dir.rstrip('/')}/labels/{ROUND_PREFIX}{r:05d}"
     labels.write.mode("overwrite").parquet(path)
     return labels.sparkSession.read.parquet(path)

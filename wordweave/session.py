@@ -109,17 +109,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bucketed_table(df: DataFrame, name: str, column: str, buckets: int | None = None) -> DataFrame:
-    """Store ``df`` as a table bucketed and sorted by ``column`` below the checkpoint root.
+def bucketed_table(df: DataFrame, name: str, columns, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as a table bucketed and sorted by ``columns`` below the checkpoint root.
 
-    Scans of the table report hash partitioning on ``column``, so aggregations and joins
-    on it run without shuffling the table again.
+    Scans of the table report hash partitioning on those columns, so aggregations and
+    joins on them run without shuffling the table again.
     """
     spark = df.sparkSession
+    cols = [columns] if isinstance(columns, str) else list(columns)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, name)
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    df.write.bucketBy(n, column).sortBy(column).option("path", path).saveAsTable(table)
+    df.write.bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

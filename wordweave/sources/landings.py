@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordweave.session import broadcast_if_small
 
 # A document file name: ASCII digits, one dot, a non-empty extension without dots.
 DOCUMENT_NAME_PATTERN = "^([0-9]+)\\.[^.]+\\z"
@@ -137,12 +136,14 @@ def read_corpus_lines(landings: DataFrame, lines: DataFrame) -> DataFrame:
     and of landings missing from the log are left out.  Two paths naming one doc_id both
     contribute under their own landing.
 
-    Lines are deduplicated first on (landing_id, line_offset), which spreads even a huge
-    file over many tasks, and then matched to the current landings; that side has one row
-    per current file and is broadcast when its size allows.
+    Lines are deduplicated first on the whole row, which spreads even a huge file over
+    many tasks, and then matched to the current landings.  That side has one row per
+    current file and comes out of a shuffle, so adaptive execution sees its real size and
+    broadcasts it when small; otherwise the join is shuffled and a hot landing is split by
+    the skew-join handling.
     """
     docs = current_documents(landings).select("landing_id", "doc_id")
-    return distinct_lines(lines).join(broadcast_if_small(docs), "landing_id").select(
+    return distinct_lines(lines).join(docs, "landing_id").select(
         "doc_id", "landing_id", "line_offset", "line"
     )
 
@@ -166,7 +167,7 @@ def reject_bad_file_names(landings: DataFrame, lines: DataFrame) -> DataFrame:
     )
     counts = (
         distinct_lines(lines)
-        .join(broadcast_if_small(invalid.select("landing_id")), "landing_id", "left_semi")
+        .join(invalid.select("landing_id"), "landing_id", "left_semi")
         .groupBy("landing_id")
         .agg(F.count("line_offset").alias("n_lines"))
     )

@@ -120,7 +120,9 @@ def bucketed_table(df: DataFrame, name: str, columns, buckets: int | None = None
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, name)
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    df.write.bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(table)
+    # Repartitioning on the bucket columns first makes each task write exactly one bucket
+    # file instead of one file per bucket.
+    df.repartition(n, *cols).write.bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

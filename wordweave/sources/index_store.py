@@ -109,6 +109,13 @@ class IndexStore:
         scratch = scratch_path(spark, "index-merge")
         affected.write.parquet(f"{scratch}/affected")
         affected = spark.read.parquet(f"{scratch}/affected")
+        if affected.limit(1).count() == 0:
+            # Nothing current changed (repeats, late older versions, hidden files only):
+            # keep the counts and only record the merged path versions.
+            merged.write.parquet(f"{scratch}/state")
+            spark.read.parquet(f"{scratch}/state").write.mode("overwrite").parquet(f"{self.path}/state")
+            empty = spark.createDataFrame([], "doc_id long, term string, n long")
+            return MergeResult(affected_docs=affected, previous_counts=empty, counts=empty)
         merged.write.parquet(f"{scratch}/state")
         merged = spark.read.parquet(f"{scratch}/state")
 

@@ -132,6 +132,9 @@ def term_scores(
     Terms without any posting inside ``distance_dims`` are absent.
     """
     pts = postings if distance_dims is None else postings.where(F.col("doc_id") < distance_dims)
+    if not norms.cluster_ids:
+        hot = F.max("hot") if "hot" in pts.columns else F.lit(False)
+        return pts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), hot.alias("hot"))
     by_doc = _maybe_broadcast(_centroids_by_doc(model, norms.cluster_ids, distance_dims), n_dims_hint)
     joined = pts.join(by_doc, "doc_id", "left")
     dots = [F.coalesce(F.sum(f"c{c}"), F.lit(0.0)).alias(f"dot{c}") for c in norms.cluster_ids]
@@ -165,6 +168,8 @@ def term_scores(
 
 def best_cluster(scores: DataFrame, norms: ClusterNorms) -> Column:
     """Nearest cluster: largest cosine, ties to the lowest id, nulls never win, else 0."""
+    if not norms.cluster_ids:
+        return F.lit(0)
     inf = F.lit(float("inf"))
     candidates = F.array(
         *[

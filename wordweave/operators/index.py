@@ -25,11 +25,6 @@ def postings_from_words(kept_words: DataFrame) -> DataFrame:
     return postings_from_counts(tc.term_counts(counts, tc.vocabulary_of(counts)))
 
 
-def postings(occurrences: DataFrame) -> DataFrame:
-    """Distinct (term, doc_id) pairs of (doc_id, term) occurrences."""
-    return occurrences.select("term", "doc_id").distinct()
-
-
 def inverted_index(postings_df: DataFrame) -> DataFrame:
     """term, doc_ids (ascending), n_docs."""
     return postings_df.groupBy("term").agg(

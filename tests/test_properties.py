@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.porter_check import stem as reference_stem
+from tests.porter_check import stem as plain_stem
 from wordweave.functions.stemmer import porter_stem
 from wordweave.functions.text import clean_token
 from wordweave.operators import kmeans as km
@@ -40,7 +40,7 @@ def direct_clean(token: str) -> str:
 def test_stemmer_matches_direct_implementation(spark, batch):
     df = spark.createDataFrame([(w,) for w in batch], "w string")
     got = [r[0] for r in df.select(porter_stem(F.col("w"))).collect()]
-    assert got == [reference_stem(w) for w in batch]
+    assert got == [plain_stem(w) for w in batch]
 
 
 @SETTINGS

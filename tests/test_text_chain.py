@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.porter_check import stem as reference_stem
+from tests.porter_check import stem as plain_stem
 from wordweave.functions.stemmer import porter_stem
 from wordweave.functions.text import clean_token, split_tokens
 from wordweave.operators import text_chain as tc
@@ -35,14 +35,14 @@ def test_hand_traced_stems(spark):
     assert [(r.word, r.got) for r in got if r.got != r.want] == []
 
 
-def test_reference_stemmer_agrees_on_hand_traced():
-    assert [(w, reference_stem(w)) for w, want in _pairs() if reference_stem(w) != want] == []
+def test_plain_stemmer_agrees_on_hand_traced():
+    assert [(w, plain_stem(w)) for w, want in _pairs() if plain_stem(w) != want] == []
 
 
 def test_stems_match_plain_implementation_on_whole_vocabulary(spark, sf001):
     vocab = index_jobs.stem_vocabulary(spark, sf001).collect()
     assert len(vocab) > 1000
-    bad = [(r.word, r.term, reference_stem(r.word)) for r in vocab if r.term != reference_stem(r.word)]
+    bad = [(r.word, r.term, plain_stem(r.word)) for r in vocab if r.term != plain_stem(r.word)]
     assert bad == []
 
 
@@ -52,7 +52,7 @@ def test_edge_words_of_odd_shapes(spark):
              "hopefulnesses", "ab", "a", "", "yelled", "fizzed", "filling", "tanned", "controlled"]
     df = spark.createDataFrame([(w,) for w in words], "word string")
     got = {r.word: r.term for r in df.select("word", porter_stem(F.col("word")).alias("term")).collect()}
-    assert got == {w: reference_stem(w) for w in words}
+    assert got == {w: plain_stem(w) for w in words}
 
 
 def test_tokens_split_only_on_ascii_blanks(spark):

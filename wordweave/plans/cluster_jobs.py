@@ -156,7 +156,7 @@ def kmeans_best_of_seeds(spark: SparkSession, folder: str, seeds: tuple[int, ...
 
 
 def kmeans_fit_first_k_dims(spark: SparkSession, folder: str) -> DataFrame:
-    """The original clustering, whose distances look only at documents 0..k-1."""
+    """The first-k-dimensions variant: distances look only at documents 0..k-1."""
     f = fitted_terms(spark, folder, distance_dims=K)
     all_terms = f.postings.select("term").distinct()
     norms = km.cluster_norms(f.fit.model, K)
@@ -283,7 +283,7 @@ def cluster_terms_run(
 
 
 def cluster_terms_unseeded(spark: SparkSession, folder: str) -> DataFrame:
-    """The run as originally shipped: the start is drawn from an unseeded random source."""
+    """A clustering run whose start comes from a seed drawn at random (not reproducible)."""
     seed = secrets.randbelow(2**31)
     return cluster_terms_run(spark, folder, seed=seed)
 

@@ -1,7 +1,7 @@
 """The whole command over a plain corpus: documents and a stop list in, term clusters out.
 
 ``cluster_documents`` works on any (doc_id, text) DataFrame; ``run_text_folder`` is the
-original command's form: a folder of text files named ``<doc_id>.<ext>`` and a stop-list
+batch command form: a folder of text files named ``<doc_id>.<ext>`` and a stop-list
 file (one word per line) in, the postings table, per-round centroids, final centroids and
 the report text written below an output folder.
 """
@@ -73,7 +73,7 @@ def run_text_folder(
     seed: int = 42,
     distance_dims: int | None = None,
 ) -> DataFrame:
-    """The original command: cluster the terms of a folder of text files.
+    """The batch command: cluster the terms of a folder of text files.
 
     Writes ``postings/``, ``centroids/round=NNNNN/``, ``final_centroids/`` and
     ``report/text`` (``cluster_id<TAB>term`` lines, then each cluster's size) below

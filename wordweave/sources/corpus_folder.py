@@ -1,4 +1,4 @@
-"""A folder of plain text files, one document per file, as the original command read it.
+"""A folder of plain text files, one document per file.
 
 The document id comes from the file name: ASCII digits, one dot and an extension
 (``7.txt``, ``0000007.md``).  Hidden files (names starting with ``_`` or ``.``) are skipped

@@ -6,7 +6,6 @@ import hashlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from wordweave.operators import kmeans as km
 from wordweave.operators import text_chain as tc

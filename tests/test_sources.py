@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from wordweave.operators import kmeans as km
 from wordweave.sources import centroid_text as ct

@@ -96,7 +96,10 @@ class IndexStore:
     def postings(self) -> DataFrame:
         return self.counts().select("term", "doc_id")
 
-    def merge(self, new_landings: DataFrame, lines: DataFrame, stop_words: DataFrame) -> MergeResult:
+    def merge(
+        self, new_landings: DataFrame, lines: DataFrame, stop_words: DataFrame, keep_previous: bool = False
+    ) -> MergeResult:
+        """Merge notices; with ``keep_previous`` also return the replaced rows of the merge."""
         spark = self.spark
         before = self.state()
         cols = before.columns
@@ -124,25 +127,28 @@ class IndexStore:
         stored = self.counts()
         buckets = affected.select(bucket_of(F.col("doc_id")).alias("bucket")).distinct()
         in_buckets = stored.join(F.broadcast(buckets), "bucket", "left_semi")
-        in_buckets.join(affected, "doc_id", "left_semi").drop("bucket").write.parquet(f"{scratch}/previous")
+        previous = None
+        if keep_previous:
+            in_buckets.join(affected, "doc_id", "left_semi").drop("bucket").write.parquet(f"{scratch}/previous")
+            previous = spark.read.parquet(f"{scratch}/previous")
         kept = in_buckets.join(affected, "doc_id", "left_anti").select("doc_id", "term", "n")
-        fresh.select("doc_id", "term", "n").write.parquet(f"{scratch}/fresh")
-        fresh = spark.read.parquet(f"{scratch}/fresh")
-        rewritten = kept.unionByName(fresh).withColumn("bucket", bucket_of(F.col("doc_id")))
+        rewritten = kept.unionByName(fresh.select("doc_id", "term", "n")).withColumn(
+            "bucket", bucket_of(F.col("doc_id"))
+        )
         placeholders = bucket_placeholders(buckets, {"doc_id": "long", "term": "string", "n": "long"})
         rewritten.unionByName(placeholders).write.parquet(f"{scratch}/buckets")
+        written = spark.read.parquet(f"{scratch}/buckets")
+        fresh = written.where(F.col("doc_id").isNotNull()).join(affected, "doc_id", "left_semi").drop("bucket")
 
         previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            spark.read.parquet(f"{scratch}/buckets").write.mode("overwrite").partitionBy("bucket").parquet(
+            written.write.mode("overwrite").partitionBy("bucket").parquet(
                 f"{self.path}/counts"
             )
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
         merged.write.mode("overwrite").parquet(f"{self.path}/state")
-        return MergeResult(
-            affected_docs=affected,
-            previous_counts=spark.read.parquet(f"{scratch}/previous"),
-            counts=fresh,
-        )
+        if previous is None:
+            previous = spark.createDataFrame([], "doc_id long, term string, n long")
+        return MergeResult(affected_docs=affected, previous_counts=previous, counts=fresh)

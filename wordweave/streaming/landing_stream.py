@@ -52,7 +52,11 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str) -> StreamingQuery:
 
 
 def maintain_index(
-    stream: DataFrame, lines: DataFrame, stop_words: DataFrame, store_dir: str, checkpoint_dir: str,
+    stream: DataFrame,
+    lines: DataFrame,
+    stop_words: DataFrame,
+    store_dir: str,
+    checkpoint_dir: str,
     after_merge=None,
 ) -> IndexStore:
     """Keep a stored index (per-path versions and per-document term counts) current."""
@@ -62,7 +66,7 @@ def maintain_index(
         store.create_empty()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        result = store.merge(batch, lines, stop_words)
+        result = store.merge(batch, lines, stop_words, keep_previous=after_merge is not None)
         if after_merge is not None:
             after_merge(result, batch_id)
 

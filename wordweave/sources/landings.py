@@ -136,16 +136,17 @@ def read_corpus_lines(landings: DataFrame, lines: DataFrame) -> DataFrame:
     and of landings missing from the log are left out.  Two paths naming one doc_id both
     contribute under their own landing.
 
-    Lines are deduplicated first on the whole row, which spreads even a huge file over
-    many tasks, and then matched to the current landings.  That side has one row per
-    current file and comes out of a shuffle, so adaptive execution sees its real size and
-    broadcasts it when small; otherwise the join is shuffled and a hot landing is split by
-    the skew-join handling.
+    Lines are first matched to the current landings, so lines of superseded versions (and
+    of landings outside a small incremental batch) are never de-duplicated at all.  That
+    side has one row per current file and comes out of a shuffle, so adaptive execution
+    sees its real size and broadcasts it when small; otherwise the join is shuffled and a
+    hot landing is split by the skew-join handling.  Each landing names one document, so a
+    distinct over the joined rows removes exactly the replayed copies; it hashes the whole
+    row, which spreads even a huge file over every task.
     """
     docs = current_documents(landings).select("landing_id", "doc_id")
-    return distinct_lines(lines).join(docs, "landing_id").select(
-        "doc_id", "landing_id", "line_offset", "line"
-    )
+    joined = lines.select("landing_id", "line_offset", "line").join(docs, "landing_id")
+    return joined.select("doc_id", "landing_id", "line_offset", "line").distinct()
 
 
 def shared_doc_ids(landings: DataFrame) -> DataFrame:
@@ -166,8 +167,7 @@ def reject_bad_file_names(landings: DataFrame, lines: DataFrame) -> DataFrame:
         .select("path", "file_name", "landing_id")
     )
     counts = (
-        distinct_lines(lines)
-        .join(invalid.select("landing_id"), "landing_id", "left_semi")
+        distinct_lines(lines.join(invalid.select("landing_id"), "landing_id", "left_semi"))
         .groupBy("landing_id")
         .agg(F.count("line_offset").alias("n_lines"))
     )
@@ -178,9 +178,7 @@ def reject_bad_file_names(landings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def orphan_lines(landings: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines whose landing has no notice in the log (to be quarantined)."""
-    return distinct_lines(lines).join(
-        landings.select("landing_id").distinct(), "landing_id", "left_anti"
-    )
+    return distinct_lines(lines.join(landings.select("landing_id").distinct(), "landing_id", "left_anti"))
 
 
 def orphan_line_summary(orphans: DataFrame) -> DataFrame:

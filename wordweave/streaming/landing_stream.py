@@ -166,7 +166,9 @@ def maintain_first_seen(
             .select("landing_id", F.to_date("landed_at").alias("day"))
             .distinct()
         )
-        seen_lines = ld.distinct_lines(lines).join(notices, "landing_id")
+        seen_lines = ld.distinct_lines(lines.join(notices.select("landing_id"), "landing_id", "left_semi")).join(
+            notices, "landing_id"
+        )
         tokens = seen_lines.select("day", F.explode(split_tokens(F.col("line"))).alias("token"))
         cleaned = tokens.select("day", clean_token(F.col("token")).alias("word")).where(F.col("word") != "")
         kept = cleaned.join(stop_list, "word", "left_anti")

@@ -10,6 +10,19 @@ from wordweave.plans import index_jobs
 from wordweave.session import read_table
 
 
+def test_number_rows_keeps_every_row_of_a_large_wide_relation(spark):
+    n = 300_000
+    wide = spark.range(n).select(
+        F.pmod(F.xxhash64("id"), F.lit(50_000)).alias("k"), "id", F.repeat(F.md5(F.col("id").cast("string")), 4).alias("extra")
+    )
+    numbered = number_rows(wide, [F.col("k"), F.col("id")], "n")
+    row = numbered.agg(
+        F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"), F.min("n").alias("lo"),
+        F.max("n").alias("hi"), F.countDistinct("id").alias("ids"),
+    ).first()
+    assert tuple(row) == (n, n, 0, n - 1, n)
+
+
 def test_number_rows_is_consecutive_across_partitions(spark):
     df = spark.range(0, 5000, 1, 13).select((F.col("id") * 7 % 5000).alias("k"))
     rows = number_rows(df, [F.col("k").desc()], "n").collect()

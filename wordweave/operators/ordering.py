@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordweave.session import materialize
+
+# monotonically_increasing_id() keeps the position within a partition in its low 33 bits.
+_POSITION_BITS = 33
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """Add consecutive 0-based numbers in the given global order.
 
-    A sort range-partitions the rows; each partition numbers its own rows and adds the
-    number of rows in all earlier partitions (one small row per partition), so no single
-    task ever sees the whole relation.
+    The rows are range-partitioned and sorted once, and that one sorted copy is stored with
+    each row's partition and position.  Row numbers and partition sizes are both taken from
+    the stored copy, so they always belong to the same partitioning.  Rows that tie in
+    ``order`` are numbered in some order among themselves.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    stored = materialize(ordered, "numbered-rows")
+    part = F.shiftright("_id", _POSITION_BITS)
+    sizes = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    # One row per partition of the sort, so this side is bounded by the task count.
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        stored.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (position + F.col("_offset")).cast("long"))
+        .drop("_part", "_id", "_offset")
     )

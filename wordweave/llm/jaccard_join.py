@@ -11,8 +11,9 @@ transpose holds every pair's overlap.  Only the part that can matter is multipli
   class.  The links found join most copies of a text into one component, and the full
   product then runs only between different components, so a group of copies never yields
   all its pairs.
-* Pairs are dropped as soon as their set sizes, or a 256-bit parity sketch of the sets, show
-  that they differ in too many shingles.  The others are decided on their whole sets.
+* Pairs are dropped as soon as their set sizes, their overlap so far, or parity sketches of
+  the sets show that they differ in too many shingles.  The others are decided on their
+  whole sets.
 """
 
 from __future__ import annotations
@@ -44,8 +45,11 @@ PART_BITS = 13
 FILTER_BITS = 1 << 26
 
 _TEXT, _COMMON = 0, 1
-_PROFILE = "kind int, doc_id long, n long, class long, s0 long, s1 long, s2 long, s3 long"
+_PROFILE = "kind int, doc_id long, n long, class long, s0 long, s1 long, s2 long, s3 long, fine array<long>"
+# A sketch has one parity bit for each remainder of the shingle hashes: 256 bits in the
+# columns of the product, 2048 bits for the pairs that remain.
 _SKETCH = ("s0", "s1", "s2", "s3")
+FINE_BITS = 2048
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -65,16 +69,19 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, n = _repeats(sets)
         empty = pa.nulls(len(n), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(n), _COMMON, np.int32)), empty, pa.array(n.astype(np.int64)), pa.array(shingle), *[empty] * 4], names
+            [pa.array(np.full(len(n), _COMMON, np.int32)), empty, pa.array(n.astype(np.int64)), pa.array(shingle), *[empty] * 4, pa.nulls(len(n), pa.list_(pa.int64()))],
+            names,
         )
 
-    names = ["kind", "doc_id", "n", "class", *_SKETCH]
+    names = ["kind", "doc_id", "n", "class", *_SKETCH, "fine"]
     held: list[np.ndarray] = []
     size = 0
     for batch in slices(batches):
         sets = list(shingle_sets(batch.column("text").to_pylist()))
-        parity = np.stack([np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1 for s in sets])
-        sketch = np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
+        remainder = np.uint64(FINE_BITS - 1)
+        parity = np.stack([np.bincount((s & remainder).astype(np.int64), minlength=FINE_BITS) & 1 for s in sets])
+        fine = np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
+        sketch = np.bitwise_xor.reduce(fine.reshape(len(sets), -1, len(_SKETCH)), axis=1)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.full(len(sets), _TEXT, np.int32)),
@@ -82,6 +89,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_class_id(s) if len(s) else None for s in sets], pa.int64()),
                 *(pa.array(np.ascontiguousarray(column)) for column in sketch.T),
+                pa.array(list(fine), pa.list_(pa.int64())),
             ],
             names,
         )
@@ -189,13 +197,20 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 - percent) * total >= (100 + percent) * differing
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _linked(texts: DataFrame, pairs: DataFrame, fine: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs ``(a, b, total)`` whose whole sets are similar enough."""
-    pairs = materialize(pairs, "candidate-pairs")
-    sets = _whole_sets(texts, pairs)
+    bits = F.aggregate(F.zip_with("p", "q", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, m: n + m)
+    near = (
+        pairs.join(fine.select(F.col("class").alias("a"), F.col("fine").alias("p")), "a")
+        .join(fine.select(F.col("class").alias("b"), F.col("fine").alias("q")), "b")
+        .where((100 - percent) * F.col("total") >= (100 + percent) * bits)
+        .select("a", "b", "total")
+    )
+    near = materialize(near, "candidate-pairs")
+    sets = _whole_sets(texts, near)
     left = sets.select(F.col("class").alias("a"), F.col("members").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("members").alias("y"))
-    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "total", _overlap("x", "y").alias("both"))
+    counted = near.join(left, "a").join(right, "b").select("a", "b", "total", _overlap("x", "y").alias("both"))
     return counted.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
 
 
@@ -211,7 +226,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profile = materialize(texts.mapInArrow(_profile, _PROFILE), "shingle-profiles")
     rows = profile.where(F.col("kind") == _TEXT)
-    classes = rows.where("n > 0").groupBy("class").agg(*(F.first(c).alias(c) for c in ("n", *_SKETCH)))
+    classes = rows.where("n > 0").groupBy("class").agg(*(F.max(c).alias(c) for c in ("n", *_SKETCH)))
+    fine = rows.where("n > 0").select("class", "fine").dropDuplicates(["class"])
 
     repeated = profile.where(F.col("kind") == _COMMON).groupBy("class").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_TEXTS)
     table = repeated.orderBy(F.desc("n"), "class").limit(COMMON_LIMIT).toArrow()
@@ -239,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         .where(_may_link("x", "y", percent))
         .select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total"))
     )
-    joined = connected_components(_linked(texts, candidates, percent))
+    joined = connected_components(_linked(texts, candidates, fine, percent))
 
     # The rest of the product: pairs from different components that share a column.
     labelled = (
@@ -254,11 +270,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     pairs = (
         cells.alias("x")
         .join(cells.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent))
-        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), (F.col("x.n") + F.col("y.n")).alias("total"))
-        .distinct()
+        .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
+        .agg(F.count("*").alias("shared"))
+        .select("a", "b", (F.col("n") + F.col("m")).alias("total"), "shared", F.greatest("n", "m").alias("larger"))
+        # Beyond the shared leading shingles, at most the rest of the larger set can overlap.
+        .where((100 + percent) * (F.col("shared") + F.ceil(percent * F.col("larger") / 100) - 1) >= percent * F.col("total"))
     )
     stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(stars.unionByName(_linked(texts, pairs, percent)))
+    groups = connected_components(stars.unionByName(_linked(texts, pairs, fine, percent)))
 
     named = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
     smallest = named.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))

@@ -12,10 +12,9 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -42,7 +41,7 @@ def split_words(text: str) -> list[str]:
 
 def _pack(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -60,12 +59,30 @@ def _block_id(batch: pa.RecordBatch) -> int:
     return digest.intdigest() - 2**63
 
 
-def _dealt(words: list[str], parts: int) -> list[list[str]]:
-    """Distinct words in first-seen order, dealt into ``parts`` by a hash of the word."""
+class _Numbers(dict):
+    """Numbers words in first-seen order."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _numbered(texts: pa.Array) -> tuple[list[np.ndarray], _Numbers]:
+    """Each text as the numbers of its words, and the numbers of the distinct words."""
+    numbers = _Numbers()
+    found = []
+    for text in texts.to_pylist():
+        words = split_words(text) if text else []
+        found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    return found, numbers
+
+
+def _dealt(words: Iterable[str], parts: int) -> list[list[str]]:
+    """Distinct words dealt into ``parts`` by a hash of the word; sorted, so that they pack well."""
     dealt: list[list[str]] = [[] for _ in range(parts)]
-    for word in dict.fromkeys(words):
+    for word in words:
         dealt[zlib.crc32(word.encode()) % parts].append(word)
-    return dealt
+    return [sorted(group) for group in dealt]
 
 
 def _payloads(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -100,11 +117,11 @@ def encode_texts(
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [w for t in batch.column("text").to_pylist() if t for w in split_words(t)]
+            _, numbers = _numbered(batch.column("text"))
             block = _block_id(batch)
             yield _payloads([
                 (block, part, _pack(pa.RecordBatch.from_pydict({"word": pa.array(group, pa.string())})))
-                for part, group in enumerate(_dealt(found, word_parts))
+                for part, group in enumerate(_dealt(numbers, word_parts))
                 if group
             ])
 
@@ -126,26 +143,24 @@ def encode_texts(
         if _TEXTS not in parts:
             raise ValueError("the texts changed between two reads; encode a stored table")
         table = _unpack(parts.pop(_TEXTS).as_py())
-        per_text = [split_words(t) if t else [] for t in table.column("text").to_pylist()]
-        dealt = _dealt([w for found in per_text for w in found], word_parts)
-        columns, position = [], {}
-        for part, group in enumerate(dealt):
+        per_text, numbers = _numbered(table.column("text"))
+        columns, order = [pa.array([], pa.list_(pa.int32()))], []
+        for part, group in enumerate(_dealt(numbers, word_parts)):
             if group:
                 if part not in parts:
                     raise ValueError("the texts changed between two reads; encode a stored table")
-                columns.extend(_unpack(parts[part].as_py()).column("ids").chunks)
-                position.update(zip(group, range(len(position), len(position) + len(group)), strict=True))
-        offsets, taken = np.zeros(len(per_text) + 1, np.int32), pa.array([], pa.int32())
-        if columns:
-            ids = pa.concat_arrays(columns)
-            found = np.fromiter((position[w] for ws in per_text for w in ws), np.int64)
-            lengths = pc.list_value_length(ids).to_numpy()[found]
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            offsets = ends[np.concatenate([[0], np.cumsum([len(ws) for ws in per_text])])].astype(np.int32)
-            taken = ids.take(pa.array(found)).flatten()
+                columns.extend(_unpack(parts.pop(part).as_py()).column("ids").chunks)
+                order.extend(map(numbers.__getitem__, group))
+        # The ids came back in the order of the dealt words; `place` finds them by word number.
+        place = np.empty(len(order), np.int64)
+        place[np.array(order, np.int64)] = np.arange(len(order))
+        ids = pa.concat_arrays(columns)
+        found = place[np.concatenate([np.zeros(0, np.int32), *per_text])]
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy()[found], dtype=np.int64)])
+        offsets = ends[np.cumsum([0, *map(len, per_text)])].astype(np.int32)
         return pa.table({
             "doc_id": table.column("doc_id"),
-            "token_ids": pa.ListArray.from_arrays(pa.array(offsets), taken),
+            "token_ids": pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(found)).flatten()),
         })
 
     encoded = rows.mapInArrow(words, _PAYLOAD).repartition("part").mapInArrow(encode, _PAYLOAD)
@@ -178,6 +193,13 @@ def piece_table(tokenizer_path: str) -> list[bytes | None]:
     return [pieces.get(i) for i in range(max(pieces) + 1)]
 
 
+def _as_text(raw: pa.Array) -> pa.Array:
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
+
+
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the text that each array of token ids stands for, special tokens included.
 
@@ -186,19 +208,16 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_id
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array([p or b"" for p in pieces.value] + [b""], pa.binary())
         unknown = len(table) - 1
-        for series in batches:
-            out = []
-            for ids in series:
-                if ids is None:
-                    out.append(None)
-                    continue
-                at = np.asarray(ids, dtype=np.int64)
-                joined = table.take(pa.array(np.where((at >= 0) & (at < unknown), at, unknown)))
-                out.append(b"".join(joined.to_pylist()).decode("utf-8", "replace"))
-            yield pd.Series(out, dtype=object)
+        for rows in batches:
+            ids = pc.fill_null(rows.flatten(), unknown).to_numpy()
+            found = table.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())])
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found), b"")
+            texts = _as_text(joined)
+            yield pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string()))
 
     return encoded.withColumn(to, decode(F.col(ids_col)))

@@ -35,7 +35,7 @@ from wordweave.session import materialize
 
 # Shingles seen in this many texts count as common; at most COMMON_LIMIT of them are ranked.
 # Both affect only the order of shingles, never the result.
-COMMON_TEXTS = 50
+COMMON_TEXTS = 10
 COMMON_LIMIT = 500_000
 # Repeats are counted over stretches of this many shingles.
 COUNTED_SHINGLES = 4_000_000
@@ -57,9 +57,9 @@ def _class_id(shingles: np.ndarray) -> int:
 
 
 def _repeats(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found in three or more of the given sets, with their counts."""
+    """Shingles found in two or more of the given sets, with their counts."""
     shingle, n = np.unique(np.concatenate(sets), return_counts=True)
-    return shingle[n > 2].view(np.int64), n[n > 2]
+    return shingle[n > 1].view(np.int64), n[n > 1]
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # white space begins, so words encode independently of their neighbours.
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+# Texts decoded at a time within a batch.
+DECODED_ROWS = 500
+
 # Payload rows of a block: its texts, or the words or ids of one group of words.
 _TEXTS = -1
 _PAYLOAD = "block long, part int, payload binary"
@@ -131,9 +134,11 @@ def encode_texts(
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        ids = BoundedCache(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+        current = None
         for batch in batches:
             for block, part, payload in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part != current:
+                    current, ids = part, BoundedCache(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
                 encoded = [ids[w] for w in _unpack(payload).column("word").to_pylist()]
                 column = pa.array(encoded, pa.list_(pa.int32()))
                 yield _payloads([(block, part, _pack(pa.RecordBatch.from_pydict({"ids": column})))])
@@ -163,7 +168,7 @@ def encode_texts(
             "token_ids": pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(found)).flatten()),
         })
 
-    encoded = rows.mapInArrow(words, _PAYLOAD).repartition("part").mapInArrow(encode, _PAYLOAD)
+    encoded = rows.mapInArrow(words, _PAYLOAD).repartition("part").sortWithinPartitions("part").mapInArrow(encode, _PAYLOAD)
     return (
         rows.mapInArrow(texts, _PAYLOAD)
         .unionByName(encoded)
@@ -212,12 +217,15 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_id
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array([p or b"" for p in pieces.value] + [b""], pa.binary())
         unknown = len(table) - 1
-        for rows in batches:
+        def decoded(rows: pa.Array) -> pa.Array:
             ids = pc.fill_null(rows.flatten(), unknown).to_numpy()
             found = table.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
             ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())])
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found), b"")
-            texts = _as_text(joined)
-            yield pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string()))
+            texts = _as_text(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found), b""))
+            return pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string()))
+
+        for rows in batches:
+            parts = [decoded(rows.slice(i, DECODED_ROWS)) for i in range(0, len(rows), DECODED_ROWS)]
+            yield pa.concat_arrays(parts or [pa.array([], pa.string())])
 
     return encoded.withColumn(to, decode(F.col(ids_col)))

@@ -130,7 +130,7 @@ def test_resume_continues_after_last_complete_round(spark, sf0001):
     run_dir = scratch_path(spark, "stopped")
     first = kf.fit(pts, start, 4, run_dir, stop_after=2, prepared=True)
     assert first.rounds_done == 2
-    assert kf.complete_rounds(spark, run_dir) == [0, 1, 2]
+    assert kf.complete_rounds(spark, first.run_dir) == [0, 1, 2]
     second = kf.fit(pts, start, 4, run_dir, prepared=True)
     assert second.rounds_done == 4
     a = sorted(map(tuple, km.model_values(straight.model).collect()))

@@ -17,6 +17,7 @@ from wordweave.operators import index as ix
 from wordweave.operators import kmeans as km
 from wordweave.plans import kmeans_fit as kf
 from wordweave.plans.corpus import LandedCorpus
+from wordweave.plans.pipeline import check_arguments, cluster_postings
 from wordweave.session import read_table, scratch_path
 from wordweave.sources import centroid_text as ct
 from wordweave.sources import storage
@@ -257,6 +258,8 @@ def cluster_terms_run(
     k: int = K,
     iterations: int = ITERATIONS,
     seed: int = SEED,
+    start: DataFrame | None = None,
+    distance_dims: int | None = None,
 ) -> DataFrame:
     """The whole command: corpus and stop list in, term clusters with sizes out.
 
@@ -264,22 +267,10 @@ def cluster_terms_run(
     centroids every round, keeps the final centroids, writes the report text, and fails
     on the first failed stage.
     """
-    if not isinstance(k, int) or k < 1:
-        raise ValueError("k must be an integer of at least 1")
-    if not isinstance(iterations, int) or iterations < 0:
-        raise ValueError("iterations must be an integer of at least 0")
-    out = (output_dir or scratch_path(spark, "cluster-terms")).rstrip("/")
-    c = LandedCorpus.from_folder(spark, folder)
-    stored = storage.write_postings(c.postings, f"{out}/postings")
-    pts = kf.prepare_postings(stored)
-    start = km.init_centroids(pts.select("doc_id"), k, seed)
-    fit = kf.fit(pts, start, iterations, f"{out}/centroids", prepared=True)
-    fit.model.write.mode("overwrite").parquet(f"{out}/final_centroids")
-    labels = km.assign_terms(pts, fit.model, fit.norms)
-    report = km.cluster_report(labels)
-    report.write.mode("overwrite").parquet(f"{out}/report_rows")
-    storage.write_report_lines(spark.read.parquet(f"{out}/report_rows"), f"{out}/report")
-    return spark.read.parquet(f"{out}/report_rows")
+    check_arguments(k, iterations)
+    out = output_dir or scratch_path(spark, "cluster-terms")
+    postings = LandedCorpus.from_folder(spark, folder).postings
+    return cluster_postings(postings, out, k, iterations, seed, start, distance_dims).report
 
 
 def cluster_terms_unseeded(spark: SparkSession, folder: str) -> DataFrame:

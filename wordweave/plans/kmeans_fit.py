@@ -1,11 +1,12 @@
 """Driver loop of term k-means: fixed rounds, per-round checkpoints, restart, history.
 
 Each round assigns every term to its nearest centroid and recomputes the centroids.  The
-centroids of every round are written to ``<run_dir>/round=NNNNN`` (Parquet, with explicit
-cluster ids); the next round reads them back, which cuts the lineage so the plan does not
-grow with the number of rounds.  A round folder counts only once its commit marker
-(``_SUCCESS``) exists, so a restart continues after the last complete round and rewrites
-a partly written one.
+centroids of every round are written to ``<run_dir>/fit-<key>/round=NNNNN`` (Parquet, with
+explicit cluster ids); the next round reads them back, which cuts the lineage so the plan does
+not grow with the number of rounds.  The key stands for the postings, the start centroids and
+the distance dimensions, so a run folder never mixes rounds of different fits.  A round folder
+counts only once its commit marker (``_SUCCESS``) exists, so a restart continues after the last
+complete round and rewrites a partly written one.
 
 The postings are stored once as a table bucketed by (term, salt), where only hot terms
 (far more postings than an average bucket) get a nonzero salt.  The assignment then runs
@@ -17,6 +18,7 @@ same partitioning.  A term found in most documents therefore never lands in one
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass, field
 
@@ -88,11 +90,23 @@ def load_round(spark: SparkSession, run_dir: str, r: int) -> DataFrame:
     return spark.read.parquet(round_path(run_dir, r))
 
 
+def _content(df: DataFrame, *columns: str) -> str:
+    """Row count and hash sum: equal for equal rows in any order."""
+    return str(tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()))
+
+
+def fit_dir(postings: DataFrame, start: DataFrame, run_dir: str, distance_dims: int | None = None) -> str:
+    """The folder below ``run_dir`` for the rounds of a fit with exactly these inputs."""
+    inputs = [_content(postings, "term", "doc_id"), _content(start, "cluster_id", "doc_id", "num", "den"), distance_dims]
+    key = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return f"{run_dir.rstrip('/')}/fit-{key}"
+
+
 @dataclass
 class FitResult:
     model: DataFrame
     rounds_done: int
-    run_dir: str
+    run_dir: str  # the folder with this fit's rounds
     labels: list[DataFrame] = field(default_factory=list)
     norms: km.ClusterNorms | None = None
 
@@ -108,57 +122,44 @@ def fit(
     until_stable: bool = False,
     prepared: bool = False,
 ) -> FitResult:
-    """Run ``iterations`` rounds from ``start`` (or resume the run stored in ``run_dir``).
-
-    ``stop_after`` ends this call after that many rounds in total (a controlled stop; a
-    later call with the same ``run_dir`` continues).  With ``until_stable`` the loop ends
-    after the first update whose assignment equals the previous one.  With
-    ``keep_labels`` every assignment pass (0 = against the start) is written beside the
-    centroids and returned.
+    """Run ``iterations`` rounds from ``start``, or resume the same fit if ``run_dir`` holds it.
+
+    Only a fit of the same postings, start and distance dimensions is resumed, and never
+    beyond ``iterations`` rounds; any other starts afresh.  ``stop_after`` ends this call
+    after that many rounds in total (a controlled stop; a later call with the same
+    ``run_dir`` continues).  With ``until_stable`` the loop ends after the first update whose
+    assignment equals the previous one.  With ``keep_labels`` every assignment pass (0 =
+    against the start) is returned.  Both need every pass, so they begin at round 0.
     """
     if iterations < 0:
         raise ValueError("iterations must be at least 0")
     spark = postings.sparkSession
     pts = postings if prepared else prepare_postings(postings)
+    run_dir = fit_dir(pts, start, run_dir, distance_dims)
+    last = iterations if stop_after is None else min(stop_after, iterations)
+    every_pass = keep_labels or until_stable
 
-    done = complete_rounds(spark, run_dir)
-    if done:
-        r = done[-1]
-        model = load_round(spark, run_dir, r)
-    else:
-        r = 0
-        model = save_round(start, run_dir, 0)
-    labels_out: list[DataFrame] = []
+    done = [] if every_pass else [r for r in complete_rounds(spark, run_dir) if r <= last]
+    r = done[-1] if done else 0
+    model = load_round(spark, run_dir, r) if done else save_round(start, run_dir, 0)
     all_terms = None
     if distance_dims is not None:
         hot = F.max("hot") if "hot" in pts.columns else F.lit(False)
         all_terms = pts.groupBy("term").agg(hot.alias("hot"))
 
-    def assign(m: DataFrame, norms: km.ClusterNorms) -> DataFrame:
-        return km.assign_terms(pts, m, norms, distance_dims, all_terms, keep_hot=True)
-
     norms = km.cluster_norms(model, distance_dims)
-    previous = None
-    if keep_labels or until_stable:
-        previous = _save_labels(assign(model, norms), run_dir, r)
-        labels_out.append(previous)
-    last = stop_after if stop_after is not None else iterations
-    last = min(last, iterations)
-    while r < last:
-        labels = previous if previous is not None else assign(model, norms)
-        model = save_round(km.update_centroids(pts, labels, model), run_dir, r + 1)
+    passes: list[DataFrame] = []
+    while r < last or every_pass:
+        # Stored, because the update reads the labels twice.
+        labels = km.assign_terms(pts, model, norms, distance_dims, all_terms, keep_hot=True)
+        passes.append(_save_labels(labels, run_dir, r))
+        stable = until_stable and len(passes) > 1 and _changed(*passes[-2:]) == 0
+        if stable or r == last:
+            break
+        model = save_round(km.update_centroids(pts, passes[-1], model), run_dir, r + 1)
         r += 1
         norms = km.cluster_norms(model, distance_dims)
-        if keep_labels or until_stable:
-            current = _save_labels(assign(model, norms), run_dir, r)
-            labels_out.append(current)
-            if until_stable and _changed(previous, current) == 0:
-                previous = current
-                break
-            previous = current
-        else:
-            previous = None
-    return FitResult(model=model, rounds_done=r, run_dir=run_dir, labels=labels_out, norms=norms)
+    return FitResult(model=model, rounds_done=r, run_dir=run_dir, labels=passes if every_pass else [], norms=norms)
 
 
 def _save_labels(labels: DataFrame, run_dir: str, r: int) -> DataFrame:

@@ -1,9 +1,8 @@
 """A folder of plain text files, one document per file.
 
 The document id comes from the file name: ASCII digits, one dot and an extension
-(``7.txt``, ``0000007.md``).  Hidden files (names starting with ``_`` or ``.``) are skipped
-by the file listing itself.  Any other name is an error that names the offending files,
-because such a file cannot be placed in the index.
+(``7.txt``, ``0000007.md``).  Hidden files (names starting with ``_`` or ``.``) are skipped.
+Files with any other name cannot be placed in the index; ``rejected_files`` lists them.
 """
 
 from __future__ import annotations
@@ -11,29 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordweave.session import list_children
 from wordweave.sources.landings import classify_file_name
 
-MAX_REPORTED_BAD_NAMES = 20
-
 
 def read_corpus_folder(spark: SparkSession, path: str, whole_text: bool = False) -> DataFrame:
-    """(doc_id, text): one row per line (or per file with ``whole_text``).
+    """(doc_id, text): one row per line (or per file with ``whole_text``) of each document.
 
     Lines are split on LF, CR and CRLF by the text reader; empty files give no rows.
     """
-    raw = spark.read.option("wholetext", whole_text).text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
-    )
-    kind, doc_id = classify_file_name(F.col("file_name"))
-    tagged = raw.select("file_name", kind.alias("kind"), doc_id.alias("doc_id"), "text")
-    bad = [
-        r.file_name
-        for r in tagged.where(F.col("kind") != "document")
-        .select("file_name")
-        .distinct()
-        .limit(MAX_REPORTED_BAD_NAMES)
-        .collect()
-    ]
-    if bad:
-        raise ValueError(f"file names without a document id: {', '.join(sorted(bad))}")
-    return tagged.select("doc_id", "text")
+    kind, doc_id = classify_file_name(F.col("_metadata.file_name"))
+    files = spark.read.option("wholetext", whole_text).text(path)
+    return files.where(kind == "document").select(doc_id.alias("doc_id"), F.col("value").alias("text"))
+
+
+def rejected_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name): every visible file whose name gives no document id.
+
+    Taken from the folder's listing, since Spark's readers pass over empty files.
+    """
+    names = spark.createDataFrame([(name,) for name in list_children(spark, path)], "file_name string")
+    kind, _ = classify_file_name(F.col("file_name"))
+    return names.where(kind == "invalid")

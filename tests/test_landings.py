@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from wordweave.plans.corpus import LandedCorpus
 from wordweave.session import scratch_path
 from wordweave.sources import landings as ld
@@ -114,3 +116,30 @@ def test_delete_keeps_other_file_of_same_document(spark):
     store.merge(delete, lines, stops)
     doc1 = sorted(r.term for r in store.postings().where("doc_id = 1").collect())
     assert doc1 == ["id", "share"]
+
+
+def test_merge_stopped_before_its_commit_is_done_again(spark):
+    """A failure while derived tables are updated leaves the old index, and a retry sees every change."""
+    log, lines = _log(spark), _lines(spark)
+    stops = spark.createDataFrame([("the",)], "word string")
+    store = IndexStore(spark, scratch_path(spark, "store-test"))
+    store.build(LandedCorpus(log, lines, stops))
+    before = sorted(map(tuple, store.postings().collect()))
+    delete = spark.createDataFrame([(20, "/c/batch=1/1.txt", "delete", None, t(9), t(9, 1))], LANDING_SCHEMA)
+    gone = []
+
+    def stop(result):
+        raise RuntimeError("stopped")
+
+    def note(result):
+        gone.extend(sorted(r.term for r in result.previous_counts.join(result.counts, ["doc_id", "term"], "left_anti").collect()))
+
+    with pytest.raises(RuntimeError):
+        store.merge(delete, lines, stops, stop)
+    assert sorted(map(tuple, store.postings().collect())) == before
+    store.merge(delete, lines, stops, note)
+    after = sorted(map(tuple, store.postings().collect()))
+    assert gone and set(before) - set(after) == {(term, 1) for term in gone}
+    store.compact()
+    assert len(store.versions()) == 1
+    assert sorted(map(tuple, store.postings().collect())) == after

@@ -2,10 +2,10 @@
 
 Each job reads the landing notices with ``readStream`` (one file per trigger, so notices
 are applied in the order their files arrived), joins them with the static lines and
-stop list inside ``foreachBatch``, and merges the outcome into a result table.  Every
-merge is idempotent (the current-version rule is a maximum, first sightings are a
-minimum), so a micro-batch that is replayed after a failure changes nothing, and the
-streaming checkpoint lets a stopped job resume where it left off.
+stop list inside ``foreachBatch``, and adds the outcome to a result table.  Result tables
+only grow, and readers take each key's latest or smallest row, so a micro-batch that is
+stopped midway loses nothing and can be replayed; the streaming checkpoint lets a stopped
+job resume where it left off.
 
 The order of arrival never changes the final state: a late notice of an older version
 loses to the newer version whenever it lands, and none is dropped for lateness.
@@ -13,22 +13,28 @@ loses to the newer version whenever it lands, and none is dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordweave.functions.text import clean_token, split_tokens
 from wordweave.operators import kmeans as km
 from wordweave.operators import text_chain as tc
-from wordweave.session import path_exists, scratch_path
+from wordweave.session import materialize, path_exists
 from wordweave.sources import landings as ld
-from wordweave.sources.index_store import STATE_SCHEMA, IndexStore, bucket_placeholders
+from wordweave.sources.index_store import STATE_SCHEMA, IndexStore, MergeResult
 
 LANDING_SCHEMA = STATE_SCHEMA
 LANDING_SCHEMA_COLUMNS = ["path", "landing_id", "event", "size_bytes", "modified_at", "landed_at"]
-LABEL_BUCKETS = 64
-LABEL_SCHEMA = "term string, cluster_id int, bucket int"
-FIRST_SEEN_SCHEMA = "term string, day date, bucket int"
+LABEL_SCHEMA = "term string, cluster_id int, version int"
+FIRST_SEEN_SCHEMA = "term string, day date"
+
+
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
 
 
 def read_landing_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -57,18 +63,14 @@ def maintain_index(
     stop_words: DataFrame,
     store_dir: str,
     checkpoint_dir: str,
-    after_merge=None,
+    before_commit: Callable[[MergeResult], None] | None = None,
 ) -> IndexStore:
     """Keep a stored index (per-path versions and per-document term counts) current."""
     spark = stream.sparkSession
     store = IndexStore(spark, store_dir)
-    if not store.exists:
-        store.create_empty()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        result = store.merge(batch, lines, stop_words, keep_previous=after_merge is not None)
-        if after_merge is not None:
-            after_merge(result, batch_id)
+        store.merge(batch, lines, stop_words, before_commit)
 
     _run(stream, apply, checkpoint_dir)
     return store
@@ -81,18 +83,10 @@ def document_frequency_of(store: IndexStore) -> DataFrame:
     )
 
 
-def _term_bucket(term) -> F.Column:
-    return F.pmod(F.xxhash64(term), F.lit(LABEL_BUCKETS)).cast("int")
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _read_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def maintain_term_labels(
@@ -106,39 +100,28 @@ def maintain_term_labels(
 ) -> DataFrame:
     """Keep every term's cluster label current against a fixed model as files land.
 
-    After each merge, only terms that occur in a re-indexed document (before or after)
-    are labelled again, from their full postings; terms that left the index are removed.
+    With each merge, only terms that occur in a re-indexed document (before or after) are
+    labelled again, from their full postings; terms that left the index get no cluster.
+    Labels are written before the merge counts as done, so a stop between the two repeats
+    both.
     """
     spark = stream.sparkSession
     norms = km.cluster_norms(model)
-    if not path_exists(spark, f"{labels_dir}/_SUCCESS"):
-        spark.createDataFrame([], LABEL_SCHEMA).write.mode("overwrite").partitionBy("bucket").parquet(labels_dir)
-    store_holder: list[IndexStore] = []
-
-    def relabel(result, batch_id: int) -> None:
-        store = store_holder[0]
-        touched = (
-            result.previous_counts.select("term").unionByName(result.counts.select("term")).distinct()
-        )
-        scratch = scratch_path(spark, "relabel")
-        touched.write.parquet(f"{scratch}/terms")
-        touched = spark.read.parquet(f"{scratch}/terms")
-        postings = store.postings().join(touched, "term", "left_semi")
-        fresh = km.assign_terms(postings, model, norms).withColumn("bucket", _term_bucket(F.col("term")))
-        buckets = touched.select(_term_bucket(F.col("term")).alias("bucket")).distinct()
-        old = spark.read.schema(LABEL_SCHEMA).parquet(labels_dir).where(F.col("term").isNotNull())
-        kept = old.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, "term", "left_anti")
-        placeholders = bucket_placeholders(buckets, {"term": "string", "cluster_id": "int"})
-        kept.unionByName(fresh.select("term", "cluster_id", "bucket")).unionByName(placeholders).write.parquet(
-            f"{scratch}/labels"
-        )
-        _overwrite_buckets(spark.read.parquet(f"{scratch}/labels"), labels_dir)
 
-    store = IndexStore(spark, store_dir)
-    store_holder.append(store)
-    maintain_index(stream, lines, stop_words, store_dir, checkpoint_dir, after_merge=relabel)
-    labels = spark.read.schema(LABEL_SCHEMA).parquet(labels_dir)
-    return labels.where(F.col("term").isNotNull()).select("term", "cluster_id")
+    def relabel(result: MergeResult) -> None:
+        indexed = result.counts.join(result.affected_docs, "doc_id", "left_semi")
+        terms = result.previous_counts.select("term").unionByName(indexed.select("term")).distinct()
+        terms = materialize(terms, "changed-terms")
+        postings = result.counts.select("term", "doc_id").join(terms, "term", "left_semi")
+        last = _read_results(spark, labels_dir, LABEL_SCHEMA).agg(F.max("version")).first()[0]
+        version = F.lit(0 if last is None else last + 1)
+        fresh = terms.join(km.assign_terms(postings, model, norms), "term", "left")
+        fresh.select("term", "cluster_id", version.alias("version")).write.mode("append").parquet(labels_dir)
+
+    maintain_index(stream, lines, stop_words, store_dir, checkpoint_dir, relabel)
+    labels = _read_results(spark, labels_dir, LABEL_SCHEMA)
+    latest = labels.groupBy("term").agg(F.max_by("cluster_id", "version").alias("cluster_id"))
+    return latest.where("cluster_id is not null")
 
 
 def maintain_first_seen(
@@ -150,20 +133,15 @@ def maintain_first_seen(
     later superseded or deleted.  The merge takes a minimum, so replays change nothing.
     """
     spark = stream.sparkSession
-    if not path_exists(spark, f"{first_seen_dir}/_SUCCESS"):
-        spark.createDataFrame([], FIRST_SEEN_SCHEMA).write.mode("overwrite").partitionBy("bucket").parquet(
-            first_seen_dir
-        )
-    stop_list = F.broadcast(tc.read_stop_list(stop_words))
+    stop_list = tc.read_stop_list(stop_words)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scratch = scratch_path(spark, "first-seen")
         _, doc_id = ld.classify_file_name(ld.file_name_of(F.col("path")))
         notices = (
             batch.where(F.col("event") != "delete")
             .withColumn("doc_id", doc_id)
             .where(F.col("doc_id").isNotNull())
-            .select("landing_id", F.to_date("landed_at").alias("day"))
+            .select("landing_id", utc_day(F.col("landed_at")).alias("day"))
             .distinct()
         )
         seen_lines = ld.distinct_lines(lines.join(notices.select("landing_id"), "landing_id", "left_semi")).join(
@@ -172,37 +150,18 @@ def maintain_first_seen(
         tokens = seen_lines.select("day", F.explode(split_tokens(F.col("line"))).alias("token"))
         cleaned = tokens.select("day", clean_token(F.col("token")).alias("word")).where(F.col("word") != "")
         kept = cleaned.join(stop_list, "word", "left_anti")
-        first_word_day = kept.groupBy("word").agg(F.min("day").alias("day"))
-        first_word_day.write.parquet(f"{scratch}/words")
-        first_word_day = spark.read.parquet(f"{scratch}/words")
-        vocab = tc.vocabulary_of(first_word_day)
-        first = (
-            first_word_day.join(vocab, "word")
-            .groupBy("term")
-            .agg(F.min("day").alias("day"))
-            .withColumn("bucket", _term_bucket(F.col("term")))
-        )
-        first.write.parquet(f"{scratch}/terms")
-        first = spark.read.parquet(f"{scratch}/terms")
-        buckets = first.select("bucket").distinct()
-        old = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(first_seen_dir).join(
-            F.broadcast(buckets), "bucket", "left_semi"
-        )
-        merged = (
-            old.unionByName(first.select("term", "day", "bucket"))
-            .groupBy("term", "bucket")
-            .agg(F.min("day").alias("day"))
-        )
-        merged.select("term", "day", "bucket").write.parquet(f"{scratch}/merged")
-        _overwrite_buckets(spark.read.parquet(f"{scratch}/merged"), first_seen_dir)
+        first_word_day = materialize(kept.groupBy("word").agg(F.min("day").alias("day")), "first-words")
+        first = first_word_day.join(tc.vocabulary_of(first_word_day), "word").groupBy("term").agg(F.min("day").alias("day"))
+        first.write.mode("append").parquet(first_seen_dir)
 
     _run(stream, apply, checkpoint_dir)
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(first_seen_dir).select("term", "day")
+    seen = _read_results(spark, first_seen_dir, FIRST_SEEN_SCHEMA)
+    return seen.groupBy("term").agg(F.min("day").alias("day"))
 
 
 def vocabulary_growth(first_seen: DataFrame, landings: DataFrame) -> DataFrame:
     """Per UTC day with a landing: new_terms first seen that day and the running total."""
-    days = landings.select(F.to_date("landed_at").alias("day")).distinct()
+    days = landings.select(utc_day(F.col("landed_at")).alias("day")).distinct()
     new = first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_terms"))
     per_day = days.join(new, "day", "left").select(
         "day", F.coalesce("new_terms", F.lit(0)).cast("long").alias("new_terms")

@@ -29,6 +29,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # white space begins, so words encode independently of their neighbours.
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+# Text in one block, at most.  Smaller blocks need less memory but repeat more words.
+BLOCK_BYTES = 8 << 20
+
 # Texts decoded at a time within a batch.
 DECODED_ROWS = 500
 
@@ -115,11 +118,11 @@ def encode_texts(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=BLOCK_BYTES):
             yield _payloads([(_block_id(batch), _TEXTS, _pack(batch))])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=BLOCK_BYTES):
             _, numbers = _numbered(batch.column("text"))
             block = _block_id(batch)
             yield _payloads([

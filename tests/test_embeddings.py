@@ -21,6 +21,10 @@ def _table(spark):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
 
 
+def _centroids(spark, cents):
+    return spark.createDataFrame(cents, "cluster_id int, c array<double>")
+
+
 def _dense(rows, width):
     out = {}
     for vid, emb, label in rows:
@@ -47,8 +51,8 @@ def test_label_means_and_distances(spark):
     got = em.sums_by(vecs, "label", width).select("label", "dim", (F.col("total") / F.col("n")).alias("v"))
     for r in got.collect():
         assert abs(r.v - means[r.label][r.dim]) < 1e-12
-    cents = sorted((k, list(v)) for k, v in means.items())
-    dist = vecs.select("vec_id", em.nearest(em.distances_column(cents)).alias("c")).collect()
+    cents = _centroids(spark, sorted((k, v.tolist()) for k, v in means.items()))
+    dist = em.with_distances(vecs, cents).select("vec_id", em.nearest(F.col("distances")).alias("c")).collect()
     for r in dist:
         v = dense[r.vec_id]
         if v is None or not v.any():
@@ -106,7 +110,7 @@ def test_point_that_moves(spark, iterations, labels):
     vecs = spark.createDataFrame(
         [(0, [1.0, 0.0]), (1, [3.0, 1.0]), (2, [1.0, 3.0]), (3, [0.0, 1.0])], "vec_id long, vec array<double>"
     )
-    out = em.kmeans(vecs, 2, 2, iterations, 0, start=[(0, [1.0, 0.0]), (1, [2.0, 1.0])])
+    out = em.kmeans(vecs, 2, 2, iterations, 0, start=_centroids(spark, [(0, [1.0, 0.0]), (1, [2.0, 1.0])]))
     assert [r.cluster_id for r in out.orderBy("vec_id").collect()] == labels
 
 
@@ -120,8 +124,23 @@ def test_vector_edge_cases(spark):
     ]
     for v, cents, want in cases:
         df = spark.createDataFrame([(0, v)], "vec_id long, vec array<double>")
-        assert df.select(em.nearest(em.distances_column(cents))).first()[0] == want
+        scored = em.with_distances(df, _centroids(spark, cents))
+        assert scored.select(em.nearest(F.col("distances"))).first()[0] == want
     df = spark.createDataFrame([(0, [1.0, 0.0])], "vec_id long, vec array<double>")
     cents = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])]
-    got = [d.distance for d in df.select(em.distances_column(cents).alias("d")).first().d]
+    got = [d.distance for d in em.with_distances(df, _centroids(spark, cents)).first().distances]
     assert [round(x, 6) for x in got] == [0.0, 0.292893, 1.0, 2.0]
+
+
+def test_many_wide_centroids(spark):
+    # Centroid i has its only component at dimension i % 768, with a second one for i >= 768.
+    dims, labels = 768, 1000
+    unit = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda d: (d == F.col("id") % dims).cast("double"))
+    second = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda d: (d == (F.col("id") + 1) % dims).cast("double"))
+    both = F.zip_with(unit, second, lambda a, b: a + b)
+    cents = spark.range(labels).select(
+        F.col("id").cast("int").alias("cluster_id"), F.when(F.col("id") < dims, unit).otherwise(both).alias("c")
+    )
+    vecs = cents.where("cluster_id % 100 = 7").select(F.col("cluster_id").alias("vec_id"), F.col("c").alias("vec"))
+    got = em.with_distances(vecs, cents).select("vec_id", em.nearest(F.col("distances")).alias("cluster_id")).collect()
+    assert len(got) == 10 and all(r.vec_id == r.cluster_id for r in got)

@@ -4,11 +4,10 @@ An embeddings row's vector has component i = element i as a double; null element
 as 0 and shorter vectors are padded with zeros, so the dimensions are 0 .. longest - 1.
 Rows with a null embedding have no vector.
 
-Centroid sets here are small by construction (one per label or one per cluster, each of
-the vectors' width), so they are collected after a size check and shipped to the tasks
-as one array literal.  Each vector is then scored against every centroid inside its own
-row, with no join and no shuffle; only the per-cluster sums are shuffled, after map-side
-partial aggregation.
+A centroid set is a relation (cluster_id, c).  It is packed into one row that every vector
+is joined with, so each vector is scored against all centroids inside its own row and the
+vectors are never shuffled; Spark chooses how that row travels.  Only the per-cluster sums
+are shuffled, after map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -17,10 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweave.operators.kmeans import SEED_SCALE, seeded_unit_value
-from wordweave.session import collect_small
-
-# Upper bound on centroid cells (clusters x dimensions) shipped to every task.
-MAX_CENTROID_CELLS = 4_000_000
+from wordweave.session import materialize
 
 
 def vectors(embeddings: DataFrame) -> DataFrame:
@@ -35,9 +31,9 @@ def width(embeddings: DataFrame) -> int:
 
 
 def long_form(vecs: DataFrame, key: str) -> DataFrame:
-    """(vec_id, key, dim, value) for every element of every vector."""
+    """(key, dim, value) for every element of every vector."""
     return vecs.where(F.col("vec").isNotNull()).select(
-        "vec_id", key, F.posexplode("vec").alias("dim", "value")
+        key, F.posexplode("vec").alias("dim", "value")
     ).withColumn("dim", F.col("dim").cast("long"))
 
 
@@ -57,15 +53,10 @@ def sums_by(vecs: DataFrame, key: str, n_dims: int) -> DataFrame:
     )
 
 
-def collect_centroids(centroids: DataFrame, key: str, n_dims: int) -> list[tuple[int, list[float]]]:
-    """Collect a long-form centroid set (key, dim, value) as [(id, dense list)], size-checked."""
-    rows = collect_small(
-        centroids.select(key, "dim", "value"), MAX_CENTROID_CELLS, "the centroid set"
-    )
-    dense: dict[int, list[float]] = {}
-    for r in rows:
-        dense.setdefault(int(r[key]), [0.0] * n_dims)[int(r["dim"])] = float(r["value"])
-    return sorted(dense.items())
+def dense_centroids(centroids: DataFrame, key: str) -> DataFrame:
+    """Long-form centroids (key, dim, value), all dimensions present, as (cluster_id, c)."""
+    cells = F.array_sort(F.collect_list(F.struct("dim", "value")))
+    return centroids.groupBy(F.col(key).alias("cluster_id")).agg(cells["value"].alias("c"))
 
 
 def _dot(v: Column, c: Column) -> Column:
@@ -77,26 +68,28 @@ def _norm(v: Column) -> Column:
     return F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
 
 
-def distances_column(centroids: list[tuple[int, list[float]]]) -> Column:
-    """array<struct<cluster_id, distance>> of the row's ``vec`` against every centroid.
+def with_distances(vecs: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add ``distances``: array<struct<cluster_id, distance>> of ``vec`` to every centroid.
 
     distance = 1 - dot / (|v| |c|), null when the row has no vector or a norm is 0.
+    Without centroids the array is empty.
     """
-    ids = [c for c, _ in centroids]
-    mats = F.lit([vals for _, vals in centroids])
-    norms = F.lit([sum(x * x for x in vals) ** 0.5 for _, vals in centroids])
-    v = F.col("vec")
-    vnorm = _norm(v)
-    return F.transform(
-        F.arrays_zip(F.lit(ids).alias("cluster_id"), mats.alias("c"), norms.alias("cn")),
+    packed = centroids.agg(
+        F.array_sort(F.collect_list(F.struct("cluster_id", "c", _norm(F.col("c")).alias("norm")))).alias("_centroids")
+    )
+    v, vnorm = F.col("vec"), F.col("_norm")
+    distances = F.transform(
+        "_centroids",
         lambda z: F.struct(
             z["cluster_id"].alias("cluster_id"),
             F.when(
-                v.isNotNull() & (vnorm > 0) & (z["cn"] > 0),
-                F.lit(1.0) - _dot(v, z["c"]) / (vnorm * z["cn"]),
+                v.isNotNull() & (vnorm > 0) & (z["norm"] > 0),
+                F.lit(1.0) - _dot(v, z["c"]) / (vnorm * z["norm"]),
             ).alias("distance"),
         ),
     )
+    joined = vecs.withColumn("_norm", _norm(v)).crossJoin(packed)
+    return joined.withColumn("distances", distances).drop("_centroids", "_norm")
 
 
 def nearest(distances: Column) -> Column:
@@ -123,33 +116,26 @@ def seeded_centroids(k: int, n_dims: int, seed: int, spark) -> DataFrame:
 
 
 def kmeans(
-    vecs: DataFrame,
-    n_dims: int,
-    k: int,
-    iterations: int,
-    seed: int,
-    start: list[tuple[int, list[float]]] | None = None,
+    vecs: DataFrame, n_dims: int, k: int, iterations: int, seed: int, start: DataFrame | None = None
 ) -> DataFrame:
     """Cosine k-means with raw means; returns (vec_id, cluster_id) after a final pass.
 
-    Starts from seeded centroids, or from ``start`` ([(cluster_id, dense values)]) when
-    given.  Rows without a vector go to cluster 0 and never enter a mean; a cluster
-    without members keeps its previous centroid.
+    Starts from seeded centroids, or from ``start`` (cluster_id, c) when given.  Rows
+    without a vector go to cluster 0 and never enter a mean; a cluster without members
+    keeps its previous centroid.  Each round's centroids are stored before the next one.
     """
-    spark = vecs.sparkSession
-    cents = start or collect_centroids(seeded_centroids(k, n_dims, seed, spark), "cluster_id", n_dims)
-    labelled = None
-    for _ in range(iterations + 1):
-        labelled = vecs.select(
-            "vec_id", "vec", nearest(distances_column(cents)).alias("cluster_id")
-        )
-        if _ == iterations:
-            break
-        sums = sums_by(labelled.where(F.col("vec").isNotNull()), "cluster_id", n_dims)
+    if start is None:
+        start = dense_centroids(seeded_centroids(k, n_dims, seed, vecs.sparkSession), "cluster_id")
+    cents = materialize(start.select("cluster_id", "c"), "vector-centroids")
+    for _ in range(iterations):
+        labelled = with_distances(vecs.where(F.col("vec").isNotNull()), cents)
+        labelled = labelled.select("vec", nearest(F.col("distances")).alias("cluster_id"))
+        sums = sums_by(labelled, "cluster_id", n_dims)
         means = sums.select("cluster_id", "dim", (F.col("total") / F.col("n")).alias("value"))
-        fresh = dict(collect_centroids(means, "cluster_id", n_dims))
-        cents = [(c, fresh.get(c, vals)) for c, vals in cents]
-    return labelled.select(
+        fresh = dense_centroids(means, "cluster_id").withColumnRenamed("c", "fresh")
+        moved = cents.join(fresh, "cluster_id", "left").select("cluster_id", F.coalesce("fresh", "c").alias("c"))
+        cents = materialize(moved, "vector-centroids")
+    return with_distances(vecs, cents).select(
         "vec_id",
-        F.when(F.col("vec").isNull(), F.lit(0)).otherwise(F.col("cluster_id")).cast("int").alias("cluster_id"),
+        F.when(F.col("vec").isNull(), F.lit(0)).otherwise(nearest(F.col("distances"))).cast("int").alias("cluster_id"),
     )

@@ -27,26 +27,24 @@ def label_means(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select("label", "dim", "n", (F.col("total") / F.col("n")).alias("value"))
 
 
-def _label_centroids(vecs: DataFrame, n_dims: int):
-    sums = em.sums_by(vecs, "label", n_dims)
-    means = sums.select("label", "dim", (F.col("total") / F.col("n")).alias("value"))
-    return em.collect_centroids(means, "label", n_dims)
+def _with_label_distances(spark: SparkSession, folder: str) -> DataFrame:
+    vecs, _ = _vectors(spark, folder)
+    means = em.dense_centroids(label_means(spark, folder), "label")
+    return em.with_distances(vecs, means)
 
 
 def cosine_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine distance from every embedding to every label mean."""
-    vecs, n_dims = _vectors(spark, folder)
-    cents = _label_centroids(vecs, n_dims)
-    return vecs.select("vec_id", F.explode(em.distances_column(cents)).alias("d")).select(
+    return _with_label_distances(spark, folder).select("vec_id", F.explode("distances").alias("d")).select(
         "vec_id", F.col("d.cluster_id").cast("int").alias("cluster_id"), F.col("d.distance").alias("distance")
     )
 
 
 def assign_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's nearest label mean by cosine distance."""
-    vecs, n_dims = _vectors(spark, folder)
-    cents = _label_centroids(vecs, n_dims)
-    return vecs.select("vec_id", "label", em.nearest(em.distances_column(cents)).alias("cluster_id"))
+    return _with_label_distances(spark, folder).select(
+        "vec_id", "label", em.nearest(F.col("distances")).alias("cluster_id")
+    )
 
 
 def label_mean_accuracy(spark: SparkSession, folder: str) -> DataFrame:

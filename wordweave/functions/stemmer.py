@@ -12,8 +12,8 @@ its condition fails, no shorter suffix is tried.
 
 Each step is one ``CASE`` over a lambda variable (``transform(array(w), x -> ...)[0]``), so
 the word is referenced once per step.  That keeps the expression linear in the number of
-steps even when the optimizer inlines it into filters or join conditions.  The stemmer is
-meant to run over a distinct vocabulary, not over every token occurrence.
+steps even when the optimizer inlines it into filters or join conditions.  Jobs
+that count words run the stemmer over the distinct vocabulary, not over every occurrence.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from typing import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordweave.functions.text import LETTER_RUN_PATTERN
+
 # Prefix patterns over a stem.  Each matches a prefix of the stem when the stem has the
 # property, so "stem has property P and word ends in S" is the pattern ^P.*S\z on the word.
 HAS_VOWEL = "(?:[aeiou]|[^aeiou][^aeiouy]*[aeiouy])"
@@ -190,3 +192,10 @@ def porter_stem(word: Column) -> Column:
     for step in (_step1a, _step1b, _step1b_repair, _step1c, _step2, _step3, _step4, _step5a, _step5b):
         stemmed = _bind(stemmed, step)
     return F.when(F.length(word) <= 2, word).otherwise(stemmed)
+
+
+def stem_text(text: Column) -> Column:
+    """The text with every run of letters replaced by its lower-case stem; null stays null."""
+    pieces = F.regexp_extract_all(text, F.lit(LETTER_RUN_PATTERN), 0)
+    stemmed = F.transform(pieces, lambda p: F.when(p.rlike("^\\p{L}"), porter_stem(F.lower(p))).otherwise(p))
+    return F.array_join(stemmed, "")

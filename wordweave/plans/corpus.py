@@ -92,13 +92,16 @@ class LandedCorpus:
     def postings(self) -> DataFrame:
         return ix.postings_from_counts(self.term_counts)
 
-    def search(self, query: str) -> DataFrame:
-        """Current documents containing every term of ``query`` after the text chain."""
+    def search(self, query: str, postings: DataFrame | None = None) -> DataFrame:
+        """Documents containing every term of ``query`` after the text chain.
+
+        Searches stored ``postings`` when given, else those of the current documents.
+        """
         spark = self.lines.sparkSession
         query_doc = spark.createDataFrame([(0, query)], "doc_id long, text string")
         terms = tc.text_terms(query_doc, "text", self.stop_list).select("term").distinct()
         n_terms = terms.count()
-        return ix.documents_with_all_terms(self.postings, terms, n_terms)
+        return ix.documents_with_all_terms(self.postings if postings is None else postings, terms, n_terms)
 
     def counts(self) -> DataFrame:
         """One-row size summary of every stage of the chain."""

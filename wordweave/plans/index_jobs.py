@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweave.functions.stemmer import porter_stem
-from wordweave.functions.text import LETTER_RUN_PATTERN, clean_token, split_tokens
+from wordweave.functions.stemmer import stem_text
+from wordweave.functions.text import clean_token, split_tokens
 from wordweave.operators import index as ix
 from wordweave.operators import text_chain as tc
 from wordweave.plans.corpus import LandedCorpus
@@ -104,9 +104,16 @@ def documents_without_terms(spark: SparkSession, folder: str) -> DataFrame:
     return ix.documents_without_terms(docs, lines, c.tokens, c.term_counts)
 
 
-def search_all_terms(spark: SparkSession, folder: str, query: str = DEFAULT_SEARCH_QUERY) -> DataFrame:
-    """Current documents containing every term of ``query`` after the text chain."""
-    return corpus(spark, folder).search(query)
+def search_all_terms(
+    spark: SparkSession, folder: str, query: str = DEFAULT_SEARCH_QUERY, index_dir: str | None = None
+) -> DataFrame:
+    """Current documents containing every term of ``query`` after the text chain.
+
+    ``index_dir`` names a folder that ``index_corpus_folder`` wrote; without it the corpus
+    is indexed first.
+    """
+    postings = spark.read.parquet(f"{index_dir.rstrip('/')}/postings") if index_dir else None
+    return corpus(spark, folder).search(query, postings)
 
 
 def _document_words(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
@@ -140,28 +147,8 @@ def term_vectors_dense(spark: SparkSession, folder: str) -> DataFrame:
 def stem_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite each document with every letter run replaced by its lower-case stem.
 
-    Text is cut into letter runs and other runs; distinct lower-cased letter runs are
-    stemmed once and joined back; the pieces are reassembled in order per document.
-    Null text stays null.
+    Each text is cut into letter runs and other runs, stemmed and joined again within its
+    own row, so no piece of text is shuffled.  Null text stays null.
     """
     documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
-    pieces = documents.select(
-        "doc_id",
-        F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(LETTER_RUN_PATTERN), 0)).alias("pos", "piece"),
-    )
-    letters = pieces.where(F.col("piece").rlike("^\\p{L}")).withColumn("word", F.lower("piece"))
-    others = pieces.where(~F.col("piece").rlike("^\\p{L}")).select("doc_id", "pos", F.col("piece").alias("out"))
-    dictionary = letters.select("word").distinct().select("word", porter_stem(F.col("word")).alias("out"))
-    stemmed = letters.join(dictionary, "word").select("doc_id", "pos", "out")
-    rebuilt = (
-        stemmed.unionByName(others)
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "out"))).alias("parts"))
-        .select("doc_id", F.array_join(F.col("parts.out"), "").alias("stemmed_text"))
-    )
-    return documents.join(rebuilt, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("text").isNull(), F.lit(None).cast("string"))
-        .otherwise(F.coalesce("stemmed_text", F.lit("")))
-        .alias("stemmed_text"),
-    )
+    return documents.select("doc_id", stem_text(F.col("text")).alias("stemmed_text"))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordweave.functions.stemmer import porter_stem
 from wordweave.operators import similarity as sim
 from wordweave.operators import sketches as sk
 from wordweave.plans.corpus import LandedCorpus
@@ -30,8 +31,13 @@ def term_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct terms."""
-    return sk.approx_vocabulary_size(LandedCorpus.from_folder(spark, folder).term_counts)
+    """HyperLogLog++ estimate of the number of distinct terms.
+
+    Words are stemmed where they are read and go straight into the sketch, so nothing but
+    the sketches is shuffled.
+    """
+    words = LandedCorpus.from_folder(spark, folder).kept_words
+    return sk.approx_vocabulary_size(words.select(porter_stem(F.col("word")).alias("term")))
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:

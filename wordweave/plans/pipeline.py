@@ -87,7 +87,7 @@ def index_text_folder(spark: SparkSession, corpus_path: str, stop_list_path: str
     """
     out = output_dir.rstrip("/")
     rejected_files(spark, corpus_path).write.mode("overwrite").parquet(f"{out}/rejected_files")
-    docs = read_corpus_folder(spark, corpus_path)
+    docs = read_corpus_folder(spark, corpus_path, skip_rejected=True)
     return storage.write_postings(index_documents(docs, read_stop_list_file(spark, stop_list_path)), f"{out}/postings")
 
 

@@ -14,12 +14,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.  NaN and Infinity are not numbers here.
-DECIMAL_NUMBER_PATTERN = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# fraction), optional exponent.  NaN and Infinity are not numbers here, nor are values too
+# large for a double.
+DECIMAL_NUMBER_PATTERN = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
+
+
+def _is_finite_decimal(piece: Column) -> Column:
+    finite = F.abs(piece.try_cast("double")) < float("inf")
+    return piece.rlike(DECIMAL_NUMBER_PATTERN) & F.coalesce(finite, F.lit(False))
 
 
 @dataclass
@@ -41,7 +47,7 @@ def parse_centroid_files(lines: DataFrame) -> ParsedCentroids:
         "line_no",
         "pieces",
         F.size("pieces").alias("width"),
-        F.forall("pieces", lambda p: p.rlike(DECIMAL_NUMBER_PATTERN)).alias("numeric"),
+        F.forall("pieces", _is_finite_decimal).alias("numeric"),
     )
     per_file = checked.groupBy("file_name").agg(
         F.bool_and("numeric").alias("numeric"),

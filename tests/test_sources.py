@@ -40,11 +40,13 @@ def test_corpus_folder_rejects_bad_names(spark):
 
 
 def test_parse_centroid_files_rejects_malformed(spark):
-    # Made-up centroid files: one good, one with NaN, one with a short line.
+    # Made-up centroid files: one good, one with NaN, one with a short line,
+    # one with a number beyond a double, one with a trailing carriage return.
     rows = [
         ("good.txt", 0, "0.5 1.0E-4 0.0 "), ("good.txt", 1, "-0.3 2 .5 "), ("good.txt", 2, ""),
         ("nan.txt", 0, "0.5 NaN 1"), ("nan.txt", 1, "1 1 1"),
         ("short.txt", 0, "1 2 3"), ("short.txt", 1, "1 2"),
+        ("huge.txt", 0, "1 1e999"), ("return.txt", 0, "1 2\r"),
     ]
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     parsed = ct.parse_centroid_files(df)
@@ -53,7 +55,7 @@ def test_parse_centroid_files_rejects_malformed(spark):
         ("good.txt", 0, 0, 0.5), ("good.txt", 0, 1, 1e-4), ("good.txt", 0, 2, 0.0),
         ("good.txt", 1, 0, -0.3), ("good.txt", 1, 1, 2.0), ("good.txt", 1, 2, 0.5),
     ]
-    assert sorted(r.file_name for r in parsed.rejected.collect()) == ["nan.txt", "short.txt"]
+    assert sorted(r.file_name for r in parsed.rejected.collect()) == ["huge.txt", "nan.txt", "return.txt", "short.txt"]
 
 
 def test_centroid_lines_round_trip(spark):

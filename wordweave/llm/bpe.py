@@ -13,6 +13,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,25 @@ def _unpack(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(payload).read_all()
 
 
+def _flat(encoded: list[list[int]]) -> pa.RecordBatch:
+    """Ids of several words as one row: all ids, and each word's number of them.
+
+    Small numbers compress far better than the growing offsets of an array of lists.
+    """
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+    counts = np.fromiter(map(len, encoded), np.int32, len(encoded))
+    return pa.RecordBatch.from_pydict({
+        "ids": pa.array([ids], pa.list_(pa.int32())), "counts": pa.array([counts], pa.list_(pa.int32()))
+    })
+
+
+def _lists(flat: pa.RecordBatch | pa.Table) -> pa.ListArray:
+    """The inverse of ``_flat``: one list of ids for each word."""
+    ids, counts = (pa.concat_arrays(c.chunks) if isinstance(c, pa.ChunkedArray) else c for c in flat.columns)
+    offsets = np.concatenate([[0], np.cumsum(counts.flatten().to_numpy())]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())
+
+
 def _block_id(batch: pa.RecordBatch) -> int:
     """A block's id is a hash of its rows, so both passes over the input agree on it."""
     digest = xxhash.xxh3_64()
@@ -143,8 +163,7 @@ def encode_texts(
                 if part != current:
                     current, ids = part, BoundedCache(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
                 encoded = [ids[w] for w in _unpack(payload).column("word").to_pylist()]
-                column = pa.array(encoded, pa.list_(pa.int32()))
-                yield _payloads([(block, part, _pack(pa.RecordBatch.from_pydict({"ids": column})))])
+                yield _payloads([(block, part, _pack(_flat(encoded)))])
 
     def join_by_position(block: pa.Table) -> pa.Table:
         parts = dict(zip(block.column("part").to_pylist(), block.column("payload"), strict=True))
@@ -152,12 +171,12 @@ def encode_texts(
             raise ValueError("the texts changed between two reads; encode a stored table")
         table = _unpack(parts.pop(_TEXTS).as_py())
         per_text, numbers = _numbered(table.column("text"))
-        columns, order = [pa.array([], pa.list_(pa.int32()))], []
+        columns, order = [_lists(_flat([]))], []
         for part, group in enumerate(_dealt(numbers, word_parts)):
             if group:
                 if part not in parts:
                     raise ValueError("the texts changed between two reads; encode a stored table")
-                columns.extend(_unpack(parts.pop(part).as_py()).column("ids").chunks)
+                columns.append(_lists(_unpack(parts.pop(part).as_py())))
                 order.extend(map(numbers.__getitem__, group))
         # The ids came back in the order of the dealt words; `place` finds them by word number.
         place = np.empty(len(order), np.int64)

@@ -32,6 +32,20 @@ class SecretRule:
     min_chars: int = 1
 
 
+# What can stand between the base64 lines of a private key: white space, written-out line
+# breaks as in JSON, quotes and marks before quoted lines.
+_BREAK = r"""(?:[\t\r\n\x20"'+>#]|\\[nrt])"""
+_BASE64 = "[A-Za-z0-9+/]"
+# The rest of a private key after its first line: all up to the END line.  Without one, its
+# header fields and base64, which is told from words by its length, its padding or by
+# filling a line.
+_KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"
+    rf"(?:{_BREAK}*+(?:{_BASE64}{{20,}}+=*+|{_BASE64}++=++)"
+    rf"|\x20*(?:[\r\n]|\\[nr]){_BREAK}*+{_BASE64}++(?![\t\x20]*[^\t\r\n\x20\"'\\]))*+)"
+)
+
 #: Assigned passwords and keys, cloud access key ids, long hexadecimal strings, private keys.
 RULES = (
     SecretRule(
@@ -42,7 +56,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----" + _KEY_BODY),
 )
 
 Clause = list[frozenset[str]]

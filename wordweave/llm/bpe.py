@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -76,12 +77,18 @@ def _lists(flat: pa.RecordBatch | pa.Table) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())
 
 
-def _block_id(batch: pa.RecordBatch) -> int:
-    """A block's id is a hash of its rows, so both passes over the input agree on it."""
+def _block_id(batch: pa.RecordBatch, seen: Counter[int]) -> int:
+    """A block's id is a hash of its rows, so both passes over the input agree on it.
+
+    Blocks of one task with the same rows are told apart by counting them in ``seen``.
+    """
     digest = xxhash.xxh3_64()
     for row, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
         digest.update(f"{row}:{'' if text is None else len(text)}:")
         digest.update(text or "")
+    rows = digest.intdigest()
+    seen[rows] += 1
+    digest.update(f"{seen[rows]}")
     return digest.intdigest() - 2**63
 
 
@@ -138,13 +145,15 @@ def encode_texts(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
         for batch in slices(batches, max_bytes=BLOCK_BYTES):
-            yield _payloads([(_block_id(batch), _TEXTS, _pack(batch))])
+            yield _payloads([(_block_id(batch, seen), _TEXTS, _pack(batch))])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
         for batch in slices(batches, max_bytes=BLOCK_BYTES):
             _, numbers = _numbered(batch.column("text"))
-            block = _block_id(batch)
+            block = _block_id(batch, seen)
             yield _payloads([
                 (block, part, _pack(pa.RecordBatch.from_pydict({"word": pa.array(group, pa.string())})))
                 for part, group in enumerate(_dealt(numbers, word_parts))
@@ -166,7 +175,10 @@ def encode_texts(
                 yield _payloads([(block, part, _pack(_flat(encoded)))])
 
     def join_by_position(block: pa.Table) -> pa.Table:
-        parts = dict(zip(block.column("part").to_pylist(), block.column("payload"), strict=True))
+        part_numbers = block.column("part").to_pylist()
+        # Tasks that read the same rows give the same block; its payloads are then equal, too.
+        copies = part_numbers.count(_TEXTS)
+        parts = dict(zip(part_numbers, block.column("payload"), strict=True))
         if _TEXTS not in parts:
             raise ValueError("the texts changed between two reads; encode a stored table")
         table = _unpack(parts.pop(_TEXTS).as_py())
@@ -185,10 +197,11 @@ def encode_texts(
         found = place[np.concatenate([np.zeros(0, np.int32), *per_text])]
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy()[found], dtype=np.int64)])
         offsets = ends[np.cumsum([0, *map(len, per_text)])].astype(np.int32)
-        return pa.table({
+        result = pa.table({
             "doc_id": table.column("doc_id"),
             "token_ids": pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(found)).flatten()),
         })
+        return pa.concat_tables([result] * copies)
 
     encoded = rows.mapInArrow(words, _PAYLOAD).repartition("part").sortWithinPartitions("part").mapInArrow(encode, _PAYLOAD)
     return (

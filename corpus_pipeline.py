@@ -23,21 +23,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(~F.col("_toxicity.toxic")).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows, stored with a key each in ``_row``: ids can be missing or shared by texts."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat a document, with the same id and text, are dropped too.
+    Rows without an id come last.  Rows that repeat a document, with the same id and text,
+    are dropped too.
     """
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    keyed = with_row_keys(docs)
+    groups = near_duplicate_groups(keyed, id_col="_row").withColumnRenamed("doc_id", "_row")
+    # Texts without words are in no group; of these, only repeated rows are dropped.
+    wordless = F.col("n_shingles") == 0
+    rows = groups.join(keyed.select("_row", "doc_id", F.xxhash64("text").alias("_text")), "_row").select(
+        F.when(~wordless, F.col("component_id")).alias("_group"),
+        F.when(wordless, F.struct("doc_id", "_text")).alias("_repeated"),
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("_place"),
+    )
+    kept = rows.groupBy("_group", "_repeated").agg(F.min("_place").alias("_first")).select("_first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    leaked = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that contain a benchmark item, whether or not they have an id."""
+    keyed = with_row_keys(docs)
+    leaked = find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_row").select(F.col("doc_id").alias("_row"))
+    return keyed.join(leaked.distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

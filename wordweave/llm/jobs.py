@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordweave.llm import (
     bpe,
     decontamination,
+    exact_dedup,
     jaccard_join,
     language_id,
     resampling,
@@ -132,3 +133,8 @@ def resample_documents(spark: SparkSession, folder: str, seed: int = 42) -> Data
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share at least 80% of their five-word shingles."""
     return jaccard_join.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark every document whose text another one with a larger id has too."""
+    return exact_dedup.mark_copies(read_table(spark, folder, "documents"))

@@ -19,6 +19,7 @@ from wordweave.llm import (
     token_counts,
     topk_search,
     toxicity,
+    whitening,
 )
 from wordweave.llm.labelled import labelled_texts
 from wordweave.session import read_table
@@ -138,3 +139,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Mark every document whose text another one with a larger id has too."""
     return exact_dedup.mark_copies(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """The leading whitened components of every embedding, one row each."""
+    table = read_table(spark, folder, "embeddings")
+    white = whitening.whiten(table.select("vec_id", whitening.quantise("embedding").alias("vector")), components)
+    entries = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "entry")
+    return white.select("vec_id", "n", "deviation", "identity_error", entries).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "entry.whitened", "entry.explained", "identity_error"
+    )

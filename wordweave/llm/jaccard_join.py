@@ -7,8 +7,10 @@ transpose holds every pair's overlap.  Only the part that can matter is multipli
 * Two linked texts share one of their first ``n - ceil(t * n) + 1`` shingles in any fixed
   order, so only these enter the product.  The order puts common shingles last, which keeps
   the columns short.
-* Within a column, every class is first paired only with the column's smallest and largest
-  class.  The links found join most copies of a text into one component, and the full
+* Large columns are cut into blocks of bounded size, and a block only yields its spanning tree:
+  the pairs that connect its classes over the shortest distances between their sketches.  Every
+  class is also paired with the smallest and largest class of its columns, which connects the
+  blocks.  These links join nearly all copies of a text into one component, and the full
   product then runs only between different components, so a group of copies never yields
   all its pairs.
 * Pairs are dropped as soon as their set sizes, their overlap so far, or parity sketches of
@@ -41,15 +43,32 @@ COMMON_LIMIT = 500_000
 COUNTED_SHINGLES = 4_000_000
 # Columns expected to hold more than 2**13 classes are split into parts of about that size.
 PART_BITS = 13
+# Classes of one block, which are compared with each other; columns of up to three classes need no
+# block, as the pairs with their ends are all there are.
+BLOCK_CLASSES = 512
+SMALL_COLUMN = 3
+# Classes of a column that all others are compared with before the full product.
+SAMPLE_CLASSES = 64
+# Columns in which a class enters a block: copies that lack a text's commonest shingle share the next.
+BLOCKS_PER_CLASS = 3
 # Bits of the filter that picks the texts whose whole sets are needed (8 MB).
 FILTER_BITS = 1 << 26
 
 _TEXT, _COMMON = 0, 1
-_PROFILE = "kind int, doc_id long, n long, class long, s0 long, s1 long, s2 long, s3 long, fine array<long>"
-# A sketch has one parity bit for each remainder of the shingle hashes: 256 bits in the
-# columns of the product, 2048 bits for the pairs that remain.
-_SKETCH = ("s0", "s1", "s2", "s3")
-FINE_BITS = 2048
+# A sketch has one parity bit for each remainder of the shingle hashes.
+SKETCH_BITS = 1024
+_SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
+_PROFILE = "kind int, doc_id long, n long, class long, " + ", ".join(f"{s} long" for s in _SKETCH)
+
+
+# Texts profiled at a time.
+PROFILE_ROWS = 2048
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each remainder of the shingle hashes, whether an odd number of shingles has it."""
+    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -69,19 +88,16 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, n = _repeats(sets)
         empty = pa.nulls(len(n), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(n), _COMMON, np.int32)), empty, pa.array(n.astype(np.int64)), pa.array(shingle), *[empty] * 4, pa.nulls(len(n), pa.list_(pa.int64()))],
+            [pa.array(np.full(len(n), _COMMON, np.int32)), empty, pa.array(n.astype(np.int64)), pa.array(shingle), *[empty] * len(_SKETCH)],
             names,
         )
 
-    names = ["kind", "doc_id", "n", "class", *_SKETCH, "fine"]
+    names = ["kind", "doc_id", "n", "class", *_SKETCH]
     held: list[np.ndarray] = []
     size = 0
-    for batch in slices(batches):
+    for batch in slices(batches, max_rows=PROFILE_ROWS):
         sets = list(shingle_sets(batch.column("text").to_pylist()))
-        remainder = np.uint64(FINE_BITS - 1)
-        parity = np.stack([np.bincount((s & remainder).astype(np.int64), minlength=FINE_BITS) & 1 for s in sets])
-        fine = np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
-        sketch = np.bitwise_xor.reduce(fine.reshape(len(sets), -1, len(_SKETCH)), axis=1)
+        sketch = np.stack([_parity(s) for s in sets])
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.full(len(sets), _TEXT, np.int32)),
@@ -89,7 +105,6 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_class_id(s) if len(s) else None for s in sets], pa.int64()),
                 *(pa.array(np.ascontiguousarray(column)) for column in sketch.T),
-                pa.array(list(fine), pa.list_(pa.int64())),
             ],
             names,
         )
@@ -197,23 +212,89 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 - percent) * total >= (100 + percent) * differing
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, fine: DataFrame, percent: int) -> DataFrame:
+def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of rows that connect all rows over the shortest distances between their sketches.
+
+    The distance is the share of shingles, among those of both sets, known to be in one only.
+    """
+    nearest = np.full(len(sizes), np.inf)
+    partner = np.zeros(len(sizes), np.int64)
+    outside = np.ones(len(sizes), bool)
+    pairs, last = [], 0
+    outside[0] = False
+    for _ in range(len(sizes) - 1):
+        differing = np.bitwise_count(sketches ^ sketches[last]).sum(axis=1, dtype=np.int64)
+        distance = np.maximum(differing, np.abs(sizes - sizes[last])) / (sizes + sizes[last])
+        closer = distance < nearest
+        nearest[closer], partner[closer] = distance[closer], last
+        last = int(np.argmin(np.where(outside, nearest, np.inf)))
+        outside[last] = False
+        pairs.append((int(partner[last]), last))
+    return pairs
+
+
+def _block_pairs(columns: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(p, q)``: the spanning trees of all blocks.  Each class enters the largest of its columns."""
+
+    def span(rows: pa.Table) -> pa.Table:
+        classes, sizes = rows.column("class").to_numpy(), rows.column("n").to_numpy()
+        sketches = np.stack([rows.column(s).to_numpy() for s in _SKETCH], axis=1)
+        first, second = np.array(spanning_pairs(sketches, sizes), np.int64).reshape(-1, 2).T
+        return pa.table({"p": classes[first], "q": classes[second]})
+
+    largest = Window.partitionBy("class").orderBy(F.desc("size"), "shingle", "part")
+    chosen = columns.where(F.col("size") > SMALL_COLUMN).withColumn("place", F.row_number().over(largest)).where(F.col("place") <= BLOCKS_PER_CLASS)
+    dealt = chosen.select("class", "shingle", "part", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK_CLASSES)).alias("block"))
+    return dealt.join(profiles, "class").groupBy("shingle", "part", "block").applyInArrow(span, "p long, q long")
+
+
+def _linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs ``(a, b, total)`` whose whole sets are similar enough."""
-    bits = F.aggregate(F.zip_with("p", "q", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, m: n + m)
-    near = (
-        pairs.join(fine.select(F.col("class").alias("a"), F.col("fine").alias("p")), "a")
-        .join(fine.select(F.col("class").alias("b"), F.col("fine").alias("q")), "b")
-        .where((100 - percent) * F.col("total") >= (100 + percent) * bits)
-        .select("a", "b", "total")
-    )
-    near = materialize(near, "candidate-pairs")
-    sets = _whole_sets(texts, near)
+    pairs = materialize(pairs.select("a", "b", "total"), "candidate-pairs")
+    sets = _whole_sets(texts, pairs)
     left = sets.select(F.col("class").alias("a"), F.col("members").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("members").alias("y"))
-    counted = near.join(left, "a").join(right, "b").select("a", "b", "total", _overlap("x", "y").alias("both"))
+    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "total", _overlap("x", "y").alias("both"))
     return counted.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
 
 
+def _open_cells(columns: DataFrame, joined: DataFrame, classes: DataFrame) -> DataFrame:
+    """The columns that still hold several components: each class with its component and profile."""
+    labelled = (
+        columns.select("shingle", "class")
+        .distinct()
+        .join(joined.withColumnRenamed("node", "class"), "class", "left")
+        .withColumn("component", F.coalesce("component", "class"))
+    )
+    labelled = materialize(labelled, "labelled-shingles")
+    several = labelled.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    return materialize(labelled.join(several.select("shingle", "size"), "shingle").join(classes, "class"), "open-shingles")
+
+
+def _product(cells: DataFrame, percent: int, sampled: bool) -> DataFrame:
+    """``(a, b, total)``: pairs from different components that share a column and may be linked.
+
+    If ``sampled``, only pairs with one of about SAMPLE_CLASSES classes of the column.
+    """
+    x, y, apart = cells.alias("x"), cells.alias("y"), F.col("x.component") < F.col("y.component")
+    if sampled:
+        # Rounded sizes, so that columns with about the same classes choose the same ones.
+        chosen = lambda side: F.pmod(F.xxhash64(f"{side}.class"), F.pow(F.lit(2), F.ceil(F.log2(f"{side}.size"))).cast("long")) < SAMPLE_CLASSES
+        y = y.where(chosen("y"))
+        # Of two chosen classes, each is the other's partner: one order is enough.
+        apart = (F.col("x.component") != F.col("y.component")) & (~chosen("x") | (F.col("x.class") < F.col("y.class")))
+    pairs = (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & _may_link("x", "y", percent))
+        .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), "x.n", F.col("y.n").alias("m"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"), F.max(F.col("n") + F.col("m")).alias("total"), F.max(F.greatest("n", "m")).alias("larger"))
+    )
+    # Beyond the shared leading shingles, at most the rest of the larger set can overlap.  A sample
+    # doesn't count all shared ones.
+    most = F.col("shared") + F.ceil(percent * F.col("larger") / 100) - 1
+    return pairs if sampled else pairs.where((100 + percent) * most >= percent * F.col("total"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row.
 
@@ -227,7 +308,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     profile = materialize(texts.mapInArrow(_profile, _PROFILE), "shingle-profiles")
     rows = profile.where(F.col("kind") == _TEXT)
     classes = rows.where("n > 0").groupBy("class").agg(*(F.max(c).alias(c) for c in ("n", *_SKETCH)))
-    fine = rows.where("n > 0").select("class", "fine").dropDuplicates(["class"])
 
     repeated = profile.where(F.col("kind") == _COMMON).groupBy("class").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_TEXTS)
     table = repeated.orderBy(F.desc("n"), "class").limit(COMMON_LIMIT).toArrow()
@@ -240,14 +320,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         _prefixes(texts, (shingle[order], level[order]), percent)
         .withColumn("low", F.min("class").over(part))
         .withColumn("high", F.max("class").over(part))
+        .withColumn("size", F.count("*").over(part))
         .where("low <> high or part > 0")
     )
     columns = materialize(columns, "shared-shingles")
 
-    # Each class with the ends of its column, and the ends of a split column with each other.
+    # Each class with its neighbours in a block and with the ends of its column, and the ends of
+    # a split column with each other.
     ends = columns.select("shingle", "low").distinct()
     across = ends.join(ends.groupBy("shingle").agg(F.min("low").alias("first")), "shingle").select(F.col("low").alias("p"), F.col("first").alias("q"))
-    star = columns.select(F.col("class").alias("p"), F.explode(F.array("low", "high")).alias("q")).unionByName(across)
+    star = columns.select(F.col("class").alias("p"), F.explode(F.array("low", "high")).alias("q")).unionByName(across).unionByName(_block_pairs(columns, classes))
     star = star.where("p <> q").select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
     candidates = (
         star.join(classes.alias("x"), F.col("a") == F.col("x.class"))
@@ -255,32 +337,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         .where(_may_link("x", "y", percent))
         .select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total"))
     )
-    joined = connected_components(_linked(texts, candidates, fine, percent))
-
-    # The rest of the product: pairs from different components that share a column.
-    labelled = (
-        columns.select("shingle", "class")
-        .distinct()
-        .join(joined.withColumnRenamed("node", "class"), "class", "left")
-        .withColumn("component", F.coalesce("component", "class"))
-    )
-    labelled = materialize(labelled, "labelled-shingles")
-    open_columns = labelled.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-    cells = materialize(labelled.join(open_columns.select("shingle"), "shingle", "left_semi").join(classes, "class"), "open-shingles")
-    pairs = (
-        cells.alias("x")
-        .join(cells.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent))
-        .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
-        .agg(F.count("*").alias("shared"))
-        .select("a", "b", (F.col("n") + F.col("m")).alias("total"), "shared", F.greatest("n", "m").alias("larger"))
-        # Beyond the shared leading shingles, at most the rest of the larger set can overlap.
-        .where((100 + percent) * (F.col("shared") + F.ceil(percent * F.col("larger") / 100) - 1) >= percent * F.col("total"))
-    )
-    stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(stars.unionByName(_linked(texts, pairs, fine, percent)))
-
-    named = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
-    smallest = named.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return named.join(smallest, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
-    )
+    joined = connected_components(_linked(texts, candidates, percent))
+
+    # The rest of the product.  Comparing with a sample of each column first connects most copies
+    # that are still apart, so that all pairs are listed for few of them only.
+    for sampled in (True, False):
+        pairs = _product(_open_cells(columns, joined, classes), percent, sampled)
+        stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        joined = connected_components(stars.unionByName(_linked(texts, pairs, percent)))
+
+    # The smallest ids are found for classes first, as one class or group may hold many of the rows.
+    ids = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
+    named = materialize(ids.join(joined.withColumnRenamed("node", "class"), "class"), "named-classes")
+    named = named.select("class", "component").join(named.groupBy("component").agg(F.min("smallest").alias("group_id")), "component")
+    ids = ids.join(named, "class", "left").select("class", F.coalesce("group_id", "smallest").alias("group_id"))
+    return rows.join(ids, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group_id", "doc_id").alias("component_id"))

@@ -33,12 +33,14 @@ class BoundedCache(dict):
         return value
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the strings of one slice hold about ``max_bytes`` at most."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 16 << 20, max_rows: int = 1 << 30
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that one slice has ``max_rows`` and strings of about ``max_bytes`` at most."""
     for batch in batches:
         start = 0
         while start < batch.num_rows:
-            rows = batch.num_rows - start
+            rows = min(batch.num_rows - start, max_rows)
             while rows > 1 and batch.slice(start, rows).column(column).nbytes > max_bytes:
                 rows = (rows + 1) // 2
             yield batch.slice(start, rows)

@@ -22,7 +22,7 @@ from wordweave.llm import (
     whitening,
 )
 from wordweave.llm.labelled import labelled_texts
-from wordweave.session import read_table
+from wordweave.session import materialize, read_table
 
 #: Labelled rows that a classifier is fitted on, at most.
 LABELLED_ROWS = 12_000
@@ -67,11 +67,11 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 40, seed: in
 
 
 def fit_toxicity(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> toxicity.ToxicityChain:
-    """Fit the toxicity chain on a bounded sample of the labelled documents."""
+    """Fit the toxicity chain on a bounded sample of the labelled documents, which is stored once."""
     docs = docs if docs is not None else read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where("quality is not null and toxic is not null")
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return toxicity.fit_chain(labelled_texts(docs, labels, LABELLED_ROWS), TOXICITY_LABELS)
+    return toxicity.fit_chain(materialize(labelled_texts(docs, labels, LABELLED_ROWS), "labelled-texts"), TOXICITY_LABELS)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,10 @@ class ToxicityChain:
         return out
 
 
+# Words whose weights a worker keeps while it scores texts.
+KEPT_WORDS = 150_000
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -185,7 +189,7 @@ def toxicity_column(docs: DataFrame, chain: ToxicityChain, text_col: str = "text
             found = [table[f] for f in word_features(word) if f in table]
             return tuple(np.sum(found, axis=0)) if found else ()
 
-        values = BoundedCache(weigh)
+        values = BoundedCache(weigh, KEPT_WORDS)
         for texts in batches:
             sums = np.zeros((len(texts), len(names)))
             has_words = np.zeros(len(texts), bool)

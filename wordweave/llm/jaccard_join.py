@@ -40,7 +40,7 @@ from wordweave.session import materialize
 COMMON_TEXTS = 10
 COMMON_LIMIT = 500_000
 # Repeats are counted over stretches of this many shingles.
-COUNTED_SHINGLES = 4_000_000
+COUNTED_SHINGLES = 1_000_000
 # Columns expected to hold more than 2**13 classes are split into parts of about that size.
 PART_BITS = 13
 # Classes of one block, which are compared with each other; columns of up to three classes need no
@@ -49,8 +49,6 @@ BLOCK_CLASSES = 512
 SMALL_COLUMN = 3
 # Classes of a column that all others are compared with before the full product.
 SAMPLE_CLASSES = 64
-# Columns in which a class enters a block: copies that lack a text's commonest shingle share the next.
-BLOCKS_PER_CLASS = 3
 # Bits of the filter that picks the texts whose whole sets are needed (8 MB).
 FILTER_BITS = 1 << 26
 
@@ -62,7 +60,7 @@ _PROFILE = "kind int, doc_id long, n long, class long, " + ", ".join(f"{s} long"
 
 
 # Texts profiled at a time.
-PROFILE_ROWS = 2048
+PROFILE_ROWS = 1024
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
@@ -212,10 +210,11 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 - percent) * total >= (100 + percent) * differing
 
 
-def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray, limit: float = np.inf) -> list[tuple[int, int]]:
     """The pairs of rows that connect all rows over the shortest distances between their sketches.
 
     The distance is the share of shingles, among those of both sets, known to be in one only.
+    Pairs at more than ``limit`` are left out.
     """
     nearest = np.full(len(sizes), np.inf)
     partner = np.zeros(len(sizes), np.int64)
@@ -229,22 +228,27 @@ def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray) -> list[tuple[int, i
         nearest[closer], partner[closer] = distance[closer], last
         last = int(np.argmin(np.where(outside, nearest, np.inf)))
         outside[last] = False
-        pairs.append((int(partner[last]), last))
+        if nearest[last] <= limit:
+            pairs.append((int(partner[last]), last))
     return pairs
 
 
-def _block_pairs(columns: DataFrame, profiles: DataFrame) -> DataFrame:
+def _block_pairs(columns: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """``(p, q)``: the spanning trees of all blocks.  Each class enters the largest of its columns."""
 
+    # The largest distance of linked sets, see _may_link.
+    limit = (100 - percent) / (100 + percent) + 1e-9
+
+
     def span(rows: pa.Table) -> pa.Table:
         classes, sizes = rows.column("class").to_numpy(), rows.column("n").to_numpy()
         sketches = np.stack([rows.column(s).to_numpy() for s in _SKETCH], axis=1)
-        first, second = np.array(spanning_pairs(sketches, sizes), np.int64).reshape(-1, 2).T
+        first, second = np.array(spanning_pairs(sketches, sizes, limit), np.int64).reshape(-1, 2).T
         return pa.table({"p": classes[first], "q": classes[second]})
 
-    largest = Window.partitionBy("class").orderBy(F.desc("size"), "shingle", "part")
-    chosen = columns.where(F.col("size") > SMALL_COLUMN).withColumn("place", F.row_number().over(largest)).where(F.col("place") <= BLOCKS_PER_CLASS)
-    dealt = chosen.select("class", "shingle", "part", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK_CLASSES)).alias("block"))
+    chosen = columns.where(F.col("size") > SMALL_COLUMN).groupBy("class").agg(F.max(F.struct("size", "shingle", "part")).alias("column"))
+    block = F.pmod(F.xxhash64("class"), F.ceil(F.col("column.size") / BLOCK_CLASSES))
+    dealt = chosen.select("class", "column.shingle", "column.part", block.alias("block"))
     return dealt.join(profiles, "class").groupBy("shingle", "part", "block").applyInArrow(span, "p long, q long")
 
 
@@ -259,7 +263,11 @@ def _linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_cells(columns: DataFrame, joined: DataFrame, classes: DataFrame) -> DataFrame:
-    """The columns that still hold several components: each class with its component and profile."""
+    """The columns that still hold several components: each class with its component and profile.
+
+    Small columns are left out, since all their pairs have been compared; ``few`` counts the ones
+    that a class has.
+    """
     labelled = (
         columns.select("shingle", "class")
         .distinct()
@@ -267,31 +275,32 @@ def _open_cells(columns: DataFrame, joined: DataFrame, classes: DataFrame) -> Da
         .withColumn("component", F.coalesce("component", "class"))
     )
     labelled = materialize(labelled, "labelled-shingles")
-    several = labelled.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    several = labelled.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d"))
+    several = several.where((F.col("c") != F.col("d")) & (F.col("size") > SMALL_COLUMN))
     return materialize(labelled.join(several.select("shingle", "size"), "shingle").join(classes, "class"), "open-shingles")
 
 
 def _product(cells: DataFrame, percent: int, sampled: bool) -> DataFrame:
     """``(a, b, total)``: pairs from different components that share a column and may be linked.
 
-    If ``sampled``, only pairs with one of about SAMPLE_CLASSES classes of the column.
+    If ``sampled``, only pairs with one of about SAMPLE_CLASSES classes of a larger column.
     """
     x, y, apart = cells.alias("x"), cells.alias("y"), F.col("x.component") < F.col("y.component")
     if sampled:
         # Rounded sizes, so that columns with about the same classes choose the same ones.
         chosen = lambda side: F.pmod(F.xxhash64(f"{side}.class"), F.pow(F.lit(2), F.ceil(F.log2(f"{side}.size"))).cast("long")) < SAMPLE_CLASSES
-        y = y.where(chosen("y"))
+        y = y.where((F.col("y.size") > SAMPLE_CLASSES) & chosen("y"))
         # Of two chosen classes, each is the other's partner: one order is enough.
         apart = (F.col("x.component") != F.col("y.component")) & (~chosen("x") | (F.col("x.class") < F.col("y.class")))
     pairs = (
         x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & _may_link("x", "y", percent))
-        .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), "x.n", F.col("y.n").alias("m"))
+        .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), "x.n", F.col("y.n").alias("m"), F.least("x.few", "y.few").alias("few"))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"), F.max(F.col("n") + F.col("m")).alias("total"), F.max(F.greatest("n", "m")).alias("larger"))
+        .agg(F.count("*").alias("shared"), F.max(F.col("n") + F.col("m")).alias("total"), F.max(F.greatest("n", "m")).alias("larger"), F.max("few").alias("few"))
     )
-    # Beyond the shared leading shingles, at most the rest of the larger set can overlap.  A sample
-    # doesn't count all shared ones.
-    most = F.col("shared") + F.ceil(percent * F.col("larger") / 100) - 1
+    # Beyond the shared leading shingles, at most those in small columns and the rest of the larger
+    # set can overlap.  A sample doesn't count all shared ones.
+    most = F.col("shared") + F.col("few") + F.ceil(percent * F.col("larger") / 100) - 1
     return pairs if sampled else pairs.where((100 + percent) * most >= percent * F.col("total"))
 
 
@@ -329,7 +338,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     # a split column with each other.
     ends = columns.select("shingle", "low").distinct()
     across = ends.join(ends.groupBy("shingle").agg(F.min("low").alias("first")), "shingle").select(F.col("low").alias("p"), F.col("first").alias("q"))
-    star = columns.select(F.col("class").alias("p"), F.explode(F.array("low", "high")).alias("q")).unionByName(across).unionByName(_block_pairs(columns, classes))
+    star = columns.select(F.col("class").alias("p"), F.explode(F.array("low", "high")).alias("q")).unionByName(across).unionByName(_block_pairs(columns, classes, percent))
     star = star.where("p <> q").select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
     candidates = (
         star.join(classes.alias("x"), F.col("a") == F.col("x.class"))
@@ -341,8 +350,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
 
     # The rest of the product.  Comparing with a sample of each column first connects most copies
     # that are still apart, so that all pairs are listed for few of them only.
+    few = columns.where((F.col("size") <= SMALL_COLUMN) & (F.col("part") == 0)).groupBy("class").agg(F.count("*").alias("few"))
+    profiles = classes.join(few, "class", "left").withColumn("few", F.coalesce("few", F.lit(0)))
     for sampled in (True, False):
-        pairs = _product(_open_cells(columns, joined, classes), percent, sampled)
+        pairs = _product(_open_cells(columns, joined, profiles), percent, sampled)
         stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
         joined = connected_components(stars.unionByName(_linked(texts, pairs, percent)))
 

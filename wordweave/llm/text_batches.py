@@ -34,7 +34,7 @@ class BoundedCache(dict):
 
 
 def slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 16 << 20, max_rows: int = 1 << 30
+    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20, max_rows: int = 1 << 30
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that one slice has ``max_rows`` and strings of about ``max_bytes`` at most."""
     for batch in batches:

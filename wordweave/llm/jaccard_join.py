@@ -9,7 +9,7 @@ transpose holds every pair's overlap.  Only the part that can matter is multipli
   the columns short.
 * Large columns are cut into blocks of bounded size, and a block only yields its spanning tree:
   the pairs that connect its classes over the shortest distances between their sketches.  Every
-  class is also paired with the smallest and largest class of its columns, which connects the
+  class is also paired with the smallest class of its columns, which connects the
   blocks.  These links join nearly all copies of a text into one component, and the full
   product then runs only between different components, so a group of copies never yields
   all its pairs.
@@ -262,34 +262,28 @@ def _linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
 
 
-def _open_cells(columns: DataFrame, joined: DataFrame, classes: DataFrame) -> DataFrame:
+def _open_cells(large: DataFrame, joined: DataFrame, profiles: DataFrame, sampled: bool) -> DataFrame:
     """The columns that still hold several components: each class with its component and profile.
 
-    Small columns are left out, since all their pairs have been compared; ``few`` counts the ones
-    that a class has.
+    If ``sampled``, only columns of more than SAMPLE_CLASSES classes.
     """
-    labelled = (
-        columns.select("shingle", "class")
-        .distinct()
-        .join(joined.withColumnRenamed("node", "class"), "class", "left")
-        .withColumn("component", F.coalesce("component", "class"))
-    )
+    labelled = large.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     labelled = materialize(labelled, "labelled-shingles")
     several = labelled.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d"))
-    several = several.where((F.col("c") != F.col("d")) & (F.col("size") > SMALL_COLUMN))
-    return materialize(labelled.join(several.select("shingle", "size"), "shingle").join(classes, "class"), "open-shingles")
+    several = several.where((F.col("c") != F.col("d")) & (F.col("size") > (SAMPLE_CLASSES if sampled else 1)))
+    return materialize(labelled.join(several.select("shingle", "size"), "shingle").join(profiles, "class"), "open-shingles")
 
 
 def _product(cells: DataFrame, percent: int, sampled: bool) -> DataFrame:
     """``(a, b, total)``: pairs from different components that share a column and may be linked.
 
-    If ``sampled``, only pairs with one of about SAMPLE_CLASSES classes of a larger column.
+    If ``sampled``, only pairs with one of about SAMPLE_CLASSES classes of each column.
     """
     x, y, apart = cells.alias("x"), cells.alias("y"), F.col("x.component") < F.col("y.component")
     if sampled:
         # Rounded sizes, so that columns with about the same classes choose the same ones.
         chosen = lambda side: F.pmod(F.xxhash64(f"{side}.class"), F.pow(F.lit(2), F.ceil(F.log2(f"{side}.size"))).cast("long")) < SAMPLE_CLASSES
-        y = y.where((F.col("y.size") > SAMPLE_CLASSES) & chosen("y"))
+        y = y.where(chosen("y"))
         # Of two chosen classes, each is the other's partner: one order is enough.
         apart = (F.col("x.component") != F.col("y.component")) & (~chosen("x") | (F.col("x.class") < F.col("y.class")))
     pairs = (
@@ -334,11 +328,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     )
     columns = materialize(columns, "shared-shingles")
 
-    # Each class with its neighbours in a block and with the ends of its column, and the ends of
-    # a split column with each other.
+    # Each class with its neighbours in a block and with its column's smallest class, which in a
+    # split column are paired with each other.  In a small column, the pairs with its smallest
+    # and largest class are all there are, so it is done.
+    small = (F.col("size") <= SMALL_COLUMN) & (F.col("part") == 0)
     ends = columns.select("shingle", "low").distinct()
     across = ends.join(ends.groupBy("shingle").agg(F.min("low").alias("first")), "shingle").select(F.col("low").alias("p"), F.col("first").alias("q"))
-    star = columns.select(F.col("class").alias("p"), F.explode(F.array("low", "high")).alias("q")).unionByName(across).unionByName(_block_pairs(columns, classes, percent))
+    star = columns.select(F.col("class").alias("p"), F.explode(F.when(small, F.array("low", "high")).otherwise(F.array("low"))).alias("q")).unionByName(across).unionByName(_block_pairs(columns, classes, percent))
     star = star.where("p <> q").select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
     candidates = (
         star.join(classes.alias("x"), F.col("a") == F.col("x.class"))
@@ -350,10 +346,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
 
     # The rest of the product.  Comparing with a sample of each column first connects most copies
     # that are still apart, so that all pairs are listed for few of them only.
-    few = columns.where((F.col("size") <= SMALL_COLUMN) & (F.col("part") == 0)).groupBy("class").agg(F.count("*").alias("few"))
+    large = materialize(columns.where(~small).select("shingle", "class").distinct(), "large-columns")
+    few = columns.where(small).groupBy("class").agg(F.count("*").alias("few"))
     profiles = classes.join(few, "class", "left").withColumn("few", F.coalesce("few", F.lit(0)))
     for sampled in (True, False):
-        pairs = _product(_open_cells(columns, joined, profiles), percent, sampled)
+        pairs = _product(_open_cells(large, joined, profiles, sampled), percent, sampled)
         stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
         joined = connected_components(stars.unionByName(_linked(texts, pairs, percent)))
 

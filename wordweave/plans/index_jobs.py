@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordweave.functions.stemmer import stem_text
 from wordweave.functions.text import clean_token, split_tokens
 from wordweave.operators import index as ix
+from wordweave.operators import ranking
 from wordweave.operators import text_chain as tc
 from wordweave.plans.corpus import LandedCorpus
 from wordweave.session import read_table, spread
@@ -125,6 +126,16 @@ def _document_words(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
     return tc.remove_stop_words(words, stop_list)
 
 
+def rank_documents_for_queries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents most similar to each text of the benchmark table, by shared terms."""
+    stop_list = tc.read_stop_list(read_table(spark, folder, "stop_words"))
+    documents = spread(read_table(spark, folder, "documents").where("doc_id is not null").select("doc_id", "text"), "doc_id")
+    asked = read_table(spark, folder, "benchmark").where("item_id is not null").select(F.col("item_id").alias("doc_id"), "text")
+    query_terms = ix.postings_from_words(_document_words(asked, stop_list)).withColumnRenamed("doc_id", "query_id")
+    ranked = ranking.rank_documents(ix.postings_from_words(_document_words(documents, stop_list)), query_terms, k)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
 def word_document_index(spark: SparkSession, folder: str) -> DataFrame:
     """Unstemmed index of the documents table: documents containing each kept word."""
     documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")

@@ -69,6 +69,18 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash.  That different shingles of two sets of sizes n and m agree in
+    them has a probability of about ``n * m / 2**48``."""
+    return np.ascontiguousarray(shingles, "<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(members: bytes) -> np.ndarray:
+    out = np.zeros((len(members) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(members, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _class_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
@@ -181,7 +193,7 @@ def _whole_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                     place = own % FILTER_BITS
                     if marked[place >> 3] >> (place & 7) & 1:
                         done.add(own)
-                        found[own] = s.tobytes()
+                        found[own] = _packed(s)
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["class", "members"])
 
     return texts.mapInArrow(select, "class long, members binary").groupBy("class").agg(F.first("members").alias("members"))
@@ -192,7 +204,7 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     """Sizes of the intersections of two columns of packed shingle sets."""
     sizes = []
     for x, y in zip(a, b, strict=True):
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]), kind="stable")
+        both = np.sort(np.concatenate([_unpacked(x), _unpacked(y)]), kind="stable")
         sizes.append(int((both[1:] == both[:-1]).sum()))
     return pd.Series(sizes, dtype="int64")
 

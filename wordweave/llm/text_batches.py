@@ -45,3 +45,5 @@ def slices(
                 rows = (rows + 1) // 2
             yield batch.slice(start, rows)
             start += rows
+        # Workers live on between tasks; without this they would keep each stage's peak.
+        pa.default_memory_pool().release_unused()

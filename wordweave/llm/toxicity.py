@@ -83,7 +83,7 @@ def _feature_table(texts: DataFrame, categories: list[str], size: int) -> list[i
     """The buckets whose presence differs most between a category's rows and the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = BoundedCache(word_features)
+        features = BoundedCache(word_features, KEPT_WORDS)
         seen = np.zeros((len(categories) + 1, BUCKETS), np.int64)
         for batch in slices(batches):
             flags = [batch.column(c).to_pylist() for c in categories]
@@ -127,7 +127,7 @@ def fit_chain(texts: DataFrame, categories: list[str], features: int = 600) -> T
     place = {bucket: i for i, bucket in enumerate(chosen)}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = BoundedCache(lambda word: [place[f] for f in word_features(word) if f in place])
+        at = BoundedCache(lambda word: [place[f] for f in word_features(word) if f in place], KEPT_WORDS)
         for batch in slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
@@ -201,6 +201,7 @@ def toxicity_column(docs: DataFrame, chain: ToxicityChain, text_col: str = "text
                     sums[i] = np.sum(found, axis=0) / np.sqrt(len(words))
             p = model.probabilities(sums)
             yield pd.DataFrame(p, columns=names).assign(toxic=has_words & (p[:, -1] >= model.threshold))
+            pa.default_memory_pool().release_unused()
 
     return score(F.col(text_col))
 

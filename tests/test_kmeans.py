@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wordweave.operators import kmeans as km
 from wordweave.operators import text_chain as tc
+from wordweave.operators.nearest import nearest_cluster
 from wordweave.plans import cluster_jobs
 from wordweave.plans import kmeans_fit as kf
 from wordweave.plans.corpus import LandedCorpus
@@ -174,3 +178,35 @@ def test_update_joins_bucketed_postings_without_exchange(spark, sf0001):
     for i in joined_scans:
         assert "Bucketed: true" in lines[i]
         assert "Exchange" not in lines[i - 1]
+
+
+@pytest.mark.parametrize(
+    "docs,centroids",
+    [([0], [(1, 1), (3, 3)]), ([0, 1, 2], [(0.3, 0.2, 0.1), (0.1, 0.2, 0.3)])],
+)
+def test_exact_ties_go_to_the_lowest_cluster(spark, docs, centroids):
+    postings = spark.createDataFrame([("word", d) for d in docs], "term string, doc_id long")
+    cells = [(c, d, float(v)) for c, values in enumerate(centroids) for d, v in enumerate(values)]
+    model = km.model_from_values(spark.createDataFrame(cells, "cluster_id int, doc_id long, value double"))
+    assert [tuple(r) for r in km.assign_terms(postings, model).collect()] == [("word", 0)]
+
+
+def test_nearest_centroid_matches_exact_fractions(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        dot, square = int(rng.integers(1, 2**40)), int(rng.integers(2**50, 2**62))
+        scale = int(rng.integers(1, 2**12))
+        # A scaled copy ties exactly; one unit more or less is too close for doubles.
+        squares = [(dot, square), (dot * scale, square * scale**2 + int(rng.integers(-1, 2)))]
+        rows.append((i, [(c, float(d), s**0.5, Decimal(s)) for c, (d, s) in enumerate(squares)]))
+    rows.append((300, [(3, 0.0, 1.0, Decimal(1)), (4, 0.0, 2.0, Decimal(4))]))
+    rows.append((301, [(3, 0.5, 1.0, None), (4, 0.7, 1.0, None)]))
+    rows.append((302, []))
+    schema = "i int, c array<struct<id:int,dot:double,norm:double,square:decimal(28,0)>>"
+    got = dict(spark.createDataFrame(rows, schema).select("i", nearest_cluster(F.col("c"))).collect())
+    want = {
+        i: max(c, key=lambda x: (Fraction(int(x[1]) ** 2, int(x[3])), -x[0]))[0] for i, c in rows[:300]
+    }
+    assert len(set(want.values())) == 2
+    assert got == want | {300: 3, 301: 4, 302: None}

@@ -6,9 +6,10 @@ the component being ``num / den``.  Components that are zero need no row.
 
 Keeping numerator and denominator apart makes assignments exact and independent of how
 the data is partitioned.  Cosine ignores a centroid's scale, so ranking needs only the
-numerators: seeded starts are integers over 2**24 and updated centroids are member counts
-over the cluster size, so dot products are sums of integers (exact in doubles) and the
-squared norms are summed as exact decimals.  Ties therefore stay ties on any cluster.
+numerators: seeded starts are integers over 2**24, decimal starts are integers over a power of
+ten and updated centroids are member counts over the cluster size, so dot products are sums of
+integers (exact in doubles) and the squared norms are summed as exact decimals.  Distances are
+compared as exact numbers (see ``nearest``), so ties stay ties on any cluster.
 
 Per round the plan is: join the postings with the centroids pivoted to one row per
 document (k numerators), sum per term, pick the best cluster, then count members per
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordweave.operators.nearest import MAX_SQUARE, candidate, nearest_cluster
 from wordweave.session import SMALL_SIDE_ROWS, collect_small, row_count_at_most
 
 SEED_SCALE = 16777216  # 2**24: six hex digits of an MD5 digest
@@ -58,13 +60,28 @@ def init_centroids(dims: DataFrame, k: int, seed: int, dim_col: str = "doc_id")
 
 
 def model_from_values(values: DataFrame) -> DataFrame:
-    """Model from plain (cluster_id, doc_id, value) rows (for example a parsed file)."""
-    return values.select(
+    """Model from plain (cluster_id, doc_id, value) rows (for example a parsed file).
+
+    Each centroid's decimals become whole numbers over one power of ten.  A centroid with a value
+    of more than 15 decimal places or significant digits keeps its doubles as they are.
+    """
+    values = values.select(
         F.col("cluster_id").cast("int").alias("cluster_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("value").cast("double").alias("num"),
-        F.lit(1.0).alias("den"),
+        F.col("value").cast("double").alias("value"),
+    )
+    exact = F.col("value").try_cast("decimal(38,18)")
+    places = F.length(F.regexp_extract(exact.cast("string"), r"\.([0-9]*?)0*$", 1))
+    scales = values.groupBy("cluster_id").agg(
+        F.max(places).alias("places"),
+        F.max(F.abs("value")).alias("largest"),
+        F.bool_and(F.coalesce(exact.cast("double") == F.col("value"), F.lit(False))).alias("exact"),
     )
+    power = F.pow(F.lit(10.0), F.col("places"))
+    whole = F.col("exact") & (F.col("places") <= 15) & (F.col("largest") * power < 1e15)
+    scales = scales.select("cluster_id", F.when(whole, F.round(power)).otherwise(1.0).alias("den"))
+    num = F.when(F.col("den") > 1, F.round(F.col("value") * F.col("den"))).otherwise(F.col("value"))
+    return values.join(scales, "cluster_id").select("cluster_id", "doc_id", num.alias("num"), "den")
 
 
 def model_values(model: DataFrame, keep_zeros: bool = False) -> DataFrame:
@@ -75,16 +92,18 @@ def model_values(model: DataFrame, keep_zeros: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClusterNorms:
-    """Per-cluster norm of the numerators (exact when they are integers)."""
+    """Per-cluster norm of the numerators, and its exact square where they are integers."""
 
     cluster_ids: list[int]
     norms: dict[int, float]
+    squares: dict[int, int | None]
 
 
 def cluster_norms(model: DataFrame, distance_dims: int | None = None) -> ClusterNorms:
     """Collect the k cluster norms (k is bounded by the caller's parameter)."""
     m = model if distance_dims is None else model.where(F.col("doc_id") < distance_dims)
-    exact = F.sum(F.col("num").cast("decimal(20,0)") * F.col("num").cast("decimal(20,0)"))
+    whole = F.col("num").try_cast("decimal(19,0)")
+    exact = F.try_sum(whole * whole)
     stats = model.select("cluster_id").distinct().join(
         m.groupBy("cluster_id").agg(
             exact.alias("sq_exact"),
@@ -95,16 +114,12 @@ def cluster_norms(model: DataFrame, distance_dims: int | None = None) -> Cluster
         "left",
     )
     rows = collect_small(stats, MAX_CLUSTERS, "the centroid set")
-    norms = {}
+    norms, squares = {}, {}
     for r in rows:
-        if r.integral is None:
-            sq = 0.0
-        elif r.integral:
-            sq = float(r.sq_exact)
-        else:
-            sq = float(r.sq_double)
-        norms[int(r.cluster_id)] = sq ** 0.5
-    return ClusterNorms(sorted(norms), norms)
+        square = int(r.sq_exact) if r.integral and r.sq_exact is not None else None
+        norms[int(r.cluster_id)] = float(square if square is not None else r.sq_double or 0.0) ** 0.5
+        squares[int(r.cluster_id)] = square if square is not None and square < MAX_SQUARE else None
+    return ClusterNorms(sorted(norms), norms, squares)
 
 
 def _centroids_by_doc(model: DataFrame, cluster_ids: list[int], distance_dims: int | None) -> DataFrame:
@@ -127,7 +142,7 @@ def term_scores(
     distance_dims: int | None = None,
     n_dims_hint: int | None = None,
 ) -> DataFrame:
-    """Per term: df (its dimensions) and cos<id> for every cluster (null if a norm is 0).
+    """Per term: df (its dimensions), and dot<id> and cos<id> (null if a norm is 0) for every cluster.
 
     Terms without any posting inside ``distance_dims`` are absent.
     """
@@ -159,25 +174,24 @@ def term_scores(
             cos = F.lit(None).cast("double")
         else:
             cos = F.col(f"dot{c}") / (F.sqrt(F.col("df").cast("double")) * F.lit(norm))
-        cols.append(cos.alias(f"cos{c}"))
-        # Ranking key: dot / |c|; the term norm is shared by all clusters of one term.
-        key = F.lit(None).cast("double") if norm == 0.0 else -(F.col(f"dot{c}") / F.lit(norm))
-        cols.append(key.alias(f"key{c}"))
+        cols += [F.col(f"dot{c}"), cos.alias(f"cos{c}")]
     return sums.select(*cols)
 
 
-def best_cluster(scores: DataFrame, norms: ClusterNorms) -> Column:
-    """Nearest cluster: largest cosine, ties to the lowest id, nulls never win, else 0."""
-    if not norms.cluster_ids:
-        return F.lit(0)
-    inf = F.lit(float("inf"))
-    candidates = F.array(
-        *[
-            F.struct(F.coalesce(F.col(f"key{c}"), inf).alias("k"), F.lit(c).alias("id"))
-            for c in norms.cluster_ids
-        ]
-    )
-    return F.array_min(candidates)["id"].cast("int")
+def best_cluster(norms: ClusterNorms) -> Column:
+    """Nearest cluster of a row of ``term_scores``.
+
+    Exact ties go to the lowest id; a centroid without a norm never wins, and if none has one, the
+    lowest id does.
+    """
+    candidates = [
+        candidate(F.lit(c), F.col(f"dot{c}"), F.lit(norms.norms[c]), F.lit(norms.squares[c]).cast("decimal(28,0)"))
+        for c in norms.cluster_ids
+        if norms.norms[c] > 0
+    ]
+    if not candidates:
+        return F.lit(min(norms.cluster_ids, default=0)).cast("int")
+    return nearest_cluster(F.array(*candidates))
 
 
 def assign_terms(
@@ -198,7 +212,7 @@ def assign_terms(
     """
     norms = norms or cluster_norms(model, distance_dims)
     scores = term_scores(postings, model, norms, distance_dims, n_dims_hint)
-    labels = scores.select("term", best_cluster(scores, norms).alias("cluster_id"), "hot")
+    labels = scores.select("term", best_cluster(norms).alias("cluster_id"), "hot")
     if distance_dims is not None:
         if all_terms is None:
             hot = F.max("hot") if "hot" in postings.columns else F.lit(False)
@@ -229,8 +243,8 @@ def term_distances(postings: DataFrame, model: DataFrame, norms: ClusterNorms |
 def assigned_distances(postings: DataFrame, model: DataFrame, norms: ClusterNorms | None = None) -> DataFrame:
     """(term, cluster_id, distance) of each term to its own nearest centroid (null -> 1)."""
     norms = norms or cluster_norms(model)
-    scores = term_scores(postings, model, norms)
-    best = best_cluster(scores, norms)
+    scores = term_scores(postings, model, norms).withColumn("best", best_cluster(norms))
+    best = F.col("best")
     dist = F.coalesce(
         *[F.when(best == c, F.lit(1.0) - F.col(f"cos{c}")) for c in norms.cluster_ids]
         + [F.lit(None).cast("double")]

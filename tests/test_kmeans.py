@@ -182,7 +182,7 @@ def test_update_joins_bucketed_postings_without_exchange(spark, sf0001):
 
 @pytest.mark.parametrize(
     "docs,centroids",
-    [([0], [(1, 1), (3, 3)]), ([0, 1, 2], [(0.3, 0.2, 0.1), (0.1, 0.2, 0.3)])],
+    [([0], [(1, 1), (3, 3)]), ([0], [(3e10, 3e10), (1e10, 1e10)]), ([0, 1, 2], [(0.3, 0.2, 0.1), (0.1, 0.2, 0.3)])],
 )
 def test_exact_ties_go_to_the_lowest_cluster(spark, docs, centroids):
     postings = spark.createDataFrame([("word", d) for d in docs], "term string, doc_id long")
@@ -210,3 +210,26 @@ def test_nearest_centroid_matches_exact_fractions(spark):
     }
     assert len(set(want.values())) == 2
     assert got == want | {300: 3, 301: 4, 302: None}
+
+
+def test_carry_over_keeps_a_cluster_without_documents(spark):
+    cells = [(0, 1, 1.0, 1.0), (0, 2, 2.0, 3.0), (1, 1, 1.0, 2.0)]
+    model = spark.createDataFrame(cells, "cluster_id int, doc_id long, num double, den double")
+    dims = spark.createDataFrame([(2,), (2,), (5,)], "doc_id long")
+    assert sorted(map(tuple, km.carry_over(model, dims).collect())) == [(0, 2, 2.0, 3.0), (1, 1, 0.0, 1.0)]
+
+
+def test_refreshed_clusters_match_brute_force(spark, sf0001):
+    now = LandedCorpus.from_folder(spark, sf0001)
+    earlier = now.landings.where(F.col("landed_at") < F.lit(cluster_jobs.REFRESH_CUT))
+    before = LandedCorpus(earlier, now.lines, now.stop_words)
+    old = [(r.term, r.doc_id) for r in before.postings.collect()]
+    new = [(r.term, r.doc_id) for r in now.postings.collect()]
+    old_labels, cents, docs = _brute_force(old, 6, 3, seed=42)
+    column = {d: cents[:, j] for j, d in enumerate(docs)}
+    start = np.array([column.get(d, np.zeros(6)) for d in sorted({d for _, d in new})]).T
+    new_labels, _, _ = _brute_force(new, 6, 3, start=start)
+    want = {t: (old_labels.get(t), new_labels.get(t)) for t in old_labels.keys() | new_labels.keys()}
+    rows = cluster_jobs.refresh_term_clusters(spark, sf0001).collect()
+    assert len(rows) == len(want)
+    assert {r.term: (r.old_cluster, r.new_cluster) for r in rows} == want

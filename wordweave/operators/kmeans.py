@@ -22,11 +22,12 @@ broadcast only after its row count has been checked; otherwise it is shuffled by
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordweave.operators.nearest import MAX_SQUARE, candidate, nearest_cluster
+from wordweave.operators.nearest import candidate, nearest_cluster
 from wordweave.session import SMALL_SIDE_ROWS, collect_small, row_count_at_most
 
 SEED_SCALE = 16777216  # 2**24: six hex digits of an MD5 digest
@@ -84,6 +85,19 @@ def model_from_values(values: DataFrame) -> DataFrame:
     return values.join(scales, "cluster_id").select("cluster_id", "doc_id", num.alias("num"), "den")
 
 
+def carry_over(model: DataFrame, dims: DataFrame) -> DataFrame:
+    """``model`` as the start of a fit over other documents, those of ``dims`` (doc_id).
+
+    Documents that are gone are left out and new ones have component 0.  A cluster that loses all its
+    documents stays, as a zero centroid.
+    """
+    kept = model.join(dims.select("doc_id").distinct(), "doc_id", "left_semi")
+    clusters = model.groupBy("cluster_id").agg(F.min("doc_id").alias("doc_id"))
+    emptied = clusters.join(kept.select("cluster_id").distinct(), "cluster_id", "left_anti")
+    zero = emptied.select("cluster_id", "doc_id", F.lit(0.0).alias("num"), F.lit(1.0).alias("den"))
+    return kept.select("cluster_id", "doc_id", "num", "den").unionByName(zero)
+
+
 def model_values(model: DataFrame, keep_zeros: bool = False) -> DataFrame:
     """(cluster_id, doc_id, value) of a model; zero components dropped unless asked."""
     out = model.select("cluster_id", "doc_id", (F.col("num") / F.col("den")).alias("value"))
@@ -96,7 +110,7 @@ class ClusterNorms:
 
     cluster_ids: list[int]
     norms: dict[int, float]
-    squares: dict[int, int | None]
+    squares: dict[int, Decimal | None]
 
 
 def cluster_norms(model: DataFrame, distance_dims: int | None = None) -> ClusterNorms:
@@ -116,9 +130,9 @@ def cluster_norms(model: DataFrame, distance_dims: int | None = None) -> Cluster
     rows = collect_small(stats, MAX_CLUSTERS, "the centroid set")
     norms, squares = {}, {}
     for r in rows:
-        square = int(r.sq_exact) if r.integral and r.sq_exact is not None else None
+        square = r.sq_exact if r.integral else None
         norms[int(r.cluster_id)] = float(square if square is not None else r.sq_double or 0.0) ** 0.5
-        squares[int(r.cluster_id)] = square if square is not None and square < MAX_SQUARE else None
+        squares[int(r.cluster_id)] = square
     return ClusterNorms(sorted(norms), norms, squares)
 
 
@@ -185,7 +199,7 @@ def best_cluster(norms: ClusterNorms) -> Column:
     lowest id does.
     """
     candidates = [
-        candidate(F.lit(c), F.col(f"dot{c}"), F.lit(norms.norms[c]), F.lit(norms.squares[c]).cast("decimal(28,0)"))
+        candidate(F.lit(c), F.col(f"dot{c}"), F.lit(norms.norms[c]), F.lit(norms.squares[c]))
         for c in norms.cluster_ids
         if norms.norms[c] > 0
     ]

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Squared norms below this take part in exact comparisons.
-MAX_SQUARE = 10**28
-# Digits per step of the division; a rest below MAX_SQUARE times 10**9 fits a decimal.
+# Squared norms of more digits are compared as doubles only.
+_SQUARE = "decimal(28,0)"
+# Factor per step of the division; a rest below a squared norm times this fits a decimal.
 _STEP = 10**9
 # Different ratios with such denominators differ by more than 10**-56; seven steps give 63 digits.
 _STEPS = 7
@@ -31,7 +31,7 @@ def _digits(dot: Column, square: Column) -> Column:
     start = _division(F.try_multiply(whole, whole), F.array().cast("array<bigint>"))
 
     def step(state: Column, _: Column) -> Column:
-        left = (state["rest"] % square).cast("decimal(28,0)") * F.lit(_STEP).cast("decimal(10,0)")
+        left = (state["rest"] % square).cast(_SQUARE) * F.lit(_STEP).cast("decimal(10,0)")
         return _division(left, F.array_append(state["digits"], F.call_function("div", state["rest"], square)))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(_STEPS)), start, step)["digits"]
@@ -47,7 +47,7 @@ def candidate(cluster_id: Column, dot: Column, norm: Column, square: Column) ->
         cluster_id.cast("int").alias("id"),
         dot.cast("double").alias("dot"),
         norm.cast("double").alias("norm"),
-        square.cast("decimal(28,0)").alias("square"),
+        square.try_cast(_SQUARE).alias("square"),
     )
 
 

@@ -7,6 +7,7 @@ run folders go below the session's checkpoint folder unless one is given.
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wordweave.operators import index as ix
 from wordweave.operators import kmeans as km
+from wordweave.operators import topics
 from wordweave.plans import kmeans_fit as kf
 from wordweave.plans.corpus import LandedCorpus
 from wordweave.plans.pipeline import check_arguments, cluster_postings
@@ -25,6 +27,10 @@ from wordweave.sources import storage
 K = 6
 ITERATIONS = 3
 SEED = 42
+# Topics that the current documents are grouped into.
+TOPICS = 40
+# Files that landed from this moment on are new to the model that is refreshed.
+REFRESH_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass
@@ -184,6 +190,35 @@ def kmeans_step(spark: SparkSession, folder: str, file_name: str = "means-6x12-a
     return km.model_values(f.fit.model)
 
 
+def refresh_term_clusters(
+    spark: SparkSession, folder: str, cut: dt.datetime = REFRESH_CUT, run_dir: str | None = None
+) -> DataFrame:
+    """Refit the clusters of the index before ``cut`` on today's index, and compare the labels.
+
+    The new fit starts from the old one's final centroids.  One row per term of either index:
+    old_cluster is null for terms that appeared, new_cluster for terms that vanished.  The centroids
+    of both fits stay in ``run_dir``.
+    """
+    out = run_dir or scratch_path(spark, "refreshed-kmeans")
+    now = LandedCorpus.from_folder(spark, folder)
+    before = LandedCorpus(now.landings.where(F.col("landed_at") < F.lit(cut)), now.lines, now.stop_words)
+
+    old = kf.prepare_postings(before.postings)
+    old_fit = kf.fit(old, km.init_centroids(old.select("doc_id"), K, SEED), ITERATIONS, f"{out}/old", prepared=True)
+    new = kf.prepare_postings(now.postings)
+    new_fit = kf.fit(new, km.carry_over(old_fit.model, new), ITERATIONS, f"{out}/new", prepared=True)
+
+    old_labels = km.assign_terms(old, old_fit.model, old_fit.norms).withColumnRenamed("cluster_id", "old_cluster")
+    new_labels = km.assign_terms(new, new_fit.model, new_fit.norms).withColumnRenamed("cluster_id", "new_cluster")
+    return old_labels.join(new_labels, "term", "full").select("term", "old_cluster", "new_cluster")
+
+
+def group_documents_by_topic(spark: SparkSession, folder: str, k: int = TOPICS) -> DataFrame:
+    """Cluster the current documents by the terms they share."""
+    postings = kf.prepare_postings(LandedCorpus.from_folder(spark, folder).postings)
+    return topics.group_documents(postings, k, ITERATIONS)
+
+
 def cluster_top_documents(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The documents with the largest components of each final centroid."""
     values = km.model_values(fitted_terms(spark, folder).fit.model)

@@ -1,19 +1,25 @@
 """Language identification by prediction by partial matching (PPM) over bytes.
 
 Each language gets a context tree of order 3: how often each byte followed each context of
-one to three bytes in its labelled texts.  A byte's code length is minus log2 of its
+up to three bytes in its labelled texts.  A byte's code length is minus log2 of its
 probability under the longest known context; a byte not seen there pays that context's
 escape probability and is coded under the next shorter context, down to a uniform choice.
 The language whose frozen tree codes a text in the fewest bits is predicted.
+
+The trees are stored as one table of corrections, which only holds what a language has seen.
+A byte starts at the 8 bits of a uniform choice.  Every known context adds the bits of its
+escape, and every byte seen after it takes back that escape and the code under the shorter
+context.  The sum over all lengths is the code length that a walk through the tree gives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordweave.llm.text_batches import slices
@@ -21,11 +27,19 @@ from wordweave.session import materialize
 
 ORDER = 3
 UNDETERMINED = "und"
+# Corrections that a worker holds at a time; larger models are applied in several passes.
+BLOCK_ENTRIES = 2_000_000
+# Bytes of a text that are coded at a time.
+STRETCH = 1 << 18
 
 # Case, digits, ASCII punctuation and white space say little about the language: letters are
 # lower-cased and all else below 0x80 becomes a space.
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
+# Folded bytes are 32 or more, so a smaller first byte tells shorter keys from 4-grams.
+_SEEN = [1 << 24, 2 << 24, 3 << 24, 0]
+_ESCAPE = [4 << 24, 5 << 24, 6 << 24, 7 << 24]
+
 
 def _fold(text: str) -> np.ndarray:
     """Folded bytes after ``ORDER`` spaces, so that the first byte has a full context."""
@@ -59,116 +73,144 @@ def gram_counts(labelled: DataFrame, lang_col: str = "lang", text_col: str = "te
     return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-class ContextTrees:
-    """Frozen context trees of all languages, compiled to tables over the known contexts.
+def corrections(counts: DataFrame) -> DataFrame:
+    """``(lang, key, bits)``: the context trees of all languages from their 4-gram counts.
 
-    ``second[b1, b2]`` is the state of the longest known context ending in those two bytes,
-    ``third[state, b3]`` the state after one more byte, and ``bits[state, b, language]`` the
-    code length of byte ``b`` there.  States cover every context of the trees, so looking a
-    text up gives the same code length as walking the trees byte by byte.
+    A context that saw ``total`` bytes of ``kinds`` kinds gives a byte seen ``n`` times the
+    probability n / (total + kinds) and escapes with probability kinds / (total + kinds).
     """
+    parts, shorter = [], None
+    for length in range(ORDER + 1):
+        value = F.col("gram").bitwiseAND((1 << 8 * (length + 1)) - 1)
+        context = Window.partitionBy("lang", F.shiftright("value", 8))
+        seen = (
+            counts.groupBy("lang", value.alias("value"))
+            .agg(F.sum("n").alias("n"))
+            .withColumn("kinds", F.count("*").over(context))
+            .withColumn("all", F.sum("n").over(context) + F.col("kinds"))
+            .select("lang", "value", F.log2(F.col("all") / F.col("n")).alias("code"), F.log2(F.col("all") / F.col("kinds")).alias("escape"))
+        )
+        if shorter is None:
+            known = seen.withColumn("before", F.lit(8.0))
+        else:
+            suffix = F.col("value").bitwiseAND((1 << 8 * length) - 1)
+            known = seen.withColumn("suffix", suffix).join(shorter, ["lang", "suffix"])
+        parts.append(known.select("lang", (F.col("value") + _SEEN[length]).alias("key"), (F.col("code") - F.col("escape") - F.col("before")).alias("bits")))
+        escapes = seen.groupBy("lang", (F.shiftright("value", 8) + _ESCAPE[length]).alias("key"))
+        parts.append(escapes.agg(F.max("escape").alias("bits")))
+        shorter = seen.select("lang", F.col("value").alias("suffix"), F.col("code").alias("before"))
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table
+
+
+@dataclass
+class LanguageModel:
+    """The stored corrections ``(lang, key, bits)``, their number, and the languages by name."""
+
+    languages: list[str]
+    table: DataFrame
+    entries: int
+
+
+def fit_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+    """Fit context trees on all labelled texts; rows without a language or text are ignored.
+
+    Every 4-gram of every text counts and is kept, so the model grows with the corpus, and a
+    language's tree depends on its own texts only.
+    """
+    counts = materialize(gram_counts(labelled, lang_col, text_col), "gram-counts")
+    table = materialize(corrections(counts), "context-trees")
+    languages = [r.lang for r in table.where(F.col("key") == _ESCAPE[0]).select("lang").orderBy("lang").collect()]
+    return LanguageModel(languages, table, table.count())
 
-    def __init__(self, counts: list[tuple[str, int, int]]):
-        self.languages = sorted({lang for lang, _, _ in counts})
-        number = {lang: i for i, lang in enumerate(self.languages)}
-        lang = np.array([number[c[0]] for c in counts], np.int64)
-        gram = np.array([c[1] for c in counts], np.int64)
-        n = np.array([c[2] for c in counts], np.float64)
-        # Contexts of length L are numbered by their last L bytes; 0 is the empty context.
-        triples = np.unique(gram >> 8)
-        pairs = np.unique(triples & 0xFFFF)
-        singles = np.arange(256)
-        first, second, third = 1, 1 + 256, 1 + 256 + len(pairs)
-        states = third + len(triples)
-        pair_state = np.tile(first + singles, (256, 1)).astype(np.int32)
-        pair_state[pairs >> 8, pairs & 0xFF] = second + np.arange(len(pairs))
-        self.second = pair_state
-        self.third = np.zeros((third, 256), np.int32)
-        self.third[0] = first + singles
-        self.third[first:second] = pair_state
-        self.third[second:third] = pair_state[pairs & 0xFF]
-        self.third[second + np.searchsorted(pairs, triples >> 8), triples & 0xFF] = third + np.arange(len(triples))
-        self.bits = np.empty((states, 256, len(self.languages)), np.float32)
-        uniform = np.full(256, 1 / 256)
-        for i in range(len(self.languages)):
-            own, own_n = gram[lang == i], n[lang == i]
-            p = np.empty((states, 256))
-            p[0] = self._blend(np.bincount(own & 0xFF, own_n, 256)[None, :], uniform)[0]
-            context = np.bincount(own & 0xFFFF, own_n, 1 << 16).reshape(256, 256)
-            p[first:second] = self._blend(context, p[0])
-            context = np.zeros((len(pairs), 256))
-            np.add.at(context, (np.searchsorted(pairs, (own >> 8) & 0xFFFF), own & 0xFF), own_n)
-            p[second:third] = self._blend(context, p[first + (pairs & 0xFF)])
-            context = np.zeros((len(triples), 256))
-            np.add.at(context, (np.searchsorted(triples, own >> 8), own & 0xFF), own_n)
-            p[third:] = self._blend(context, p[pair_state[(triples >> 8) & 0xFF, triples & 0xFF]])
-            self.bits[:, :, i] = -np.log2(p)
-
-    @staticmethod
-    def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Seen bytes by frequency, the rest by escaping to the shorter context.
-
-        A context that saw ``t`` bytes of ``u`` kinds escapes with probability u / (t + u);
-        an unseen context always escapes.
-        """
-        total = counts.sum(axis=1, keepdims=True)
-        kinds = (counts > 0).sum(axis=1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        return np.where(counts > 0, counts / np.maximum(total + kinds, 1), escape * shorter)
+
+class CorrectionBlock:
+    """A part of the corrections, sorted by key; a key has one entry for each language that knows it."""
+
+    def __init__(self, entries: pa.Table, languages: int):
+        key = entries.column("key").to_numpy().astype(np.uint32)
+        order = np.argsort(key, kind="stable")
+        self.keys, first = np.unique(key[order], return_index=True)
+        self.start = np.append(first, len(key))
+        self.lang = entries.column("lang").to_numpy()[order]
+        self.bits = entries.column("bits").to_numpy()[order]
+        self.languages = languages
 
     def code_length(self, text: str) -> np.ndarray:
-        """Bits that each language's tree needs for the text."""
+        """This block's part of the bits that each language's tree needs for the text."""
+        total = np.zeros(self.languages)
+        if not len(self.keys):
+            return total
         codes = _fold(text)
-        total = np.zeros(len(self.languages))
-        for start in range(0, len(codes) - ORDER, 1 << 18):
-            part = codes[start : start + (1 << 18) + ORDER]
-            state = self.third[self.second[part[:-3], part[1:-2]], part[2:-1]]
-            total += self.bits[state, part[3:]].sum(axis=0, dtype=np.float64)
+        for start in range(0, len(codes) - ORDER, STRETCH):
+            gram, n = np.unique(_grams(codes[start : start + STRETCH + ORDER]), return_counts=True)
+            for length in range(ORDER + 1):
+                seen = gram & np.uint32((1 << 8 * (length + 1)) - 1)
+                self._add(total, seen + np.uint32(_SEEN[length]), n)
+                self._add(total, (seen >> 8) + np.uint32(_ESCAPE[length]), n)
         return total
 
+    def _add(self, total: np.ndarray, keys: np.ndarray, n: np.ndarray) -> None:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[at] == keys
+        at, n = at[hit], n[hit]
+        size = self.start[at + 1] - self.start[at]
+        entry = np.repeat(self.start[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        total += np.bincount(self.lang[entry], np.repeat(n, size) * self.bits[entry], self.languages)
 
-def fit_languages(
-    labelled: DataFrame, max_grams: int = 60_000, lang_col: str = "lang", text_col: str = "text"
-) -> ContextTrees:
-    """Fit context trees on all labelled texts; rows without a language are ignored.
 
-    Every text is counted.  The ``max_grams`` 4-grams that make up the largest shares of
-    their language form the model, which bounds its size whatever the corpus.
-    """
-    counts = materialize(gram_counts(labelled, lang_col, text_col), "gram-counts")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "gram").limit(max_grams)
-    return ContextTrees([(r.lang, r.gram, r.n) for r in kept.collect()])
+def _add_code_lengths(rows: DataFrame, block: CorrectionBlock, keep_text: bool) -> DataFrame:
+    """Add the block's part to the column ``bits``."""
+    shared = rows.sparkSession.sparkContext.broadcast(block)
+    kept = ["doc_id", "lettered", "bits", *(["text"] if keep_text else [])]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            parts = [shared.value.code_length(text or "") for text in batch.column("text").to_pylist()]
+            before = batch.column("bits").to_pylist()
+            bits = pa.array([(p + b).tolist() for p, b in zip(parts, before, strict=True)], pa.list_(pa.float64()))
+            columns = {"doc_id": batch.column("doc_id"), "lettered": batch.column("lettered"), "bits": bits, "text": batch.column("text")}
+            yield pa.RecordBatch.from_arrays([columns[c] for c in kept], kept)
+
+    return rows.mapInArrow(add, rows.select(*kept).schema)
 
 
 def predict_language(
-    docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", block_entries: int = BLOCK_ENTRIES
 ) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every whole text.
 
     ``score`` is the predicted language's share of the probability, given the code lengths
     and equal priors.  Texts that are null or without a letter, and all texts if the model
     knows no language, get ``und`` and score 0.  Ties go to the first language by name.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    Repeated rows give repeated results, and an empty table an empty one.
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches):
-            names, scores = [], []
-            for text in batch.column("text").to_pylist():
-                if not text or not model.languages or not any(map(str.isalpha, text)):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                bits = model.code_length(text)
-                best = int(bits.argmin())
-                names.append(model.languages[best])
-                scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    A model of more than ``block_entries`` corrections is applied in blocks of about that
+    size, one pass over the texts each, so that workers never hold all of it.
+    """
+    names = F.array(*map(F.lit, model.languages)).cast("array<string>")
+    text = F.col(text_col)
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
+        F.array_repeat(F.lit(0.0), len(model.languages)).alias("bits"),
+        text.alias("text"),
+    )
+    blocks = -(-model.entries // block_entries)
+    for b in range(blocks):
+        entries = model.table.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == b)
+        entries = entries.select("key", (F.array_position(names, F.col("lang")) - 1).cast("int").alias("lang"), F.col("bits").cast("float"))
+        last = b == blocks - 1
+        rows = _add_code_lengths(rows, CorrectionBlock(entries.toArrow(), len(model.languages)), keep_text=not last)
+        if not last:
+            rows = materialize(rows, "code-lengths")
+    fewest = F.array_min("bits")
+    share = 1 / F.aggregate(F.transform("bits", lambda b: F.pow(F.lit(2.0), fewest - b)), F.lit(0.0), lambda x, y: x + y)
+    found = F.col("lettered") & F.lit(bool(model.languages))
+    return rows.select(
+        "doc_id",
+        F.when(found, F.get(names, (F.array_position("bits", fewest) - 1).cast("int"))).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(found, share).otherwise(0.0).alias("score"),
+    )

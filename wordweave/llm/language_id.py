@@ -79,30 +79,30 @@ def corrections(counts: DataFrame) -> DataFrame:
     A context that saw ``total`` bytes of ``kinds`` kinds gives a byte seen ``n`` times the
     probability n / (total + kinds) and escapes with probability kinds / (total + kinds).
     """
-    parts, shorter = [], None
-    for length in range(ORDER + 1):
-        value = F.col("gram").bitwiseAND((1 << 8 * (length + 1)) - 1)
-        context = Window.partitionBy("lang", F.shiftright("value", 8))
-        seen = (
-            counts.groupBy("lang", value.alias("value"))
-            .agg(F.sum("n").alias("n"))
-            .withColumn("kinds", F.count("*").over(context))
-            .withColumn("all", F.sum("n").over(context) + F.col("kinds"))
-            .select("lang", "value", F.log2(F.col("all") / F.col("n")).alias("code"), F.log2(F.col("all") / F.col("kinds")).alias("escape"))
+    lengths = range(ORDER + 1)
+    grams = F.array(*(F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("value")) for k in lengths))
+    context = Window.partitionBy("lang", "length", "context")
+    total = F.sum("n").over(context) + F.count("*").over(context)
+    seen = (
+        counts.select("lang", "n", F.inline(grams))
+        .groupBy("lang", "length", "value")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("context", F.shiftright("value", 8))
+        .select(
+            "lang", "length", "value", "context",
+            F.log2(total / F.col("n")).alias("code"),
+            F.log2(total / F.count("*").over(context)).alias("escape"),
+            (F.col("value") == F.min("value").over(context)).alias("first"),
         )
-        if shorter is None:
-            known = seen.withColumn("before", F.lit(8.0))
-        else:
-            suffix = F.col("value").bitwiseAND((1 << 8 * length) - 1)
-            known = seen.withColumn("suffix", suffix).join(shorter, ["lang", "suffix"])
-        parts.append(known.select("lang", (F.col("value") + _SEEN[length]).alias("key"), (F.col("code") - F.col("escape") - F.col("before")).alias("bits")))
-        escapes = seen.groupBy("lang", (F.shiftright("value", 8) + _ESCAPE[length]).alias("key"))
-        parts.append(escapes.agg(F.max("escape").alias("bits")))
-        shorter = seen.select("lang", F.col("value").alias("suffix"), F.col("code").alias("before"))
-    table = parts[0]
-    for part in parts[1:]:
-        table = table.unionByName(part)
-    return table
+    )
+    seen = materialize(seen, "seen-bytes")
+    marked = lambda marks: F.get(F.array(*(F.lit(m).cast("long") for m in marks)), F.col("length"))
+    shorter = seen.select("lang", (F.col("length") + 1).alias("length"), F.col("value").alias("suffix"), F.col("code").alias("before"))
+    suffix = F.expr("value & (shiftleft(1L, 8 * length) - 1)")
+    known = seen.withColumn("suffix", suffix).join(shorter, ["lang", "length", "suffix"], "left")
+    bits = F.col("code") - F.col("escape") - F.coalesce("before", F.lit(8.0))
+    escapes = seen.where("first").select("lang", (F.col("context") + marked(_ESCAPE)).alias("key"), F.col("escape").alias("bits"))
+    return known.select("lang", (F.col("value") + marked(_SEEN)).alias("key"), bits.alias("bits")).unionByName(escapes)
 
 
 @dataclass

@@ -233,3 +233,11 @@ def test_refreshed_clusters_match_brute_force(spark, sf0001):
     rows = cluster_jobs.refresh_term_clusters(spark, sf0001).collect()
     assert len(rows) == len(want)
     assert {r.term: (r.old_cluster, r.new_cluster) for r in rows} == want
+
+
+def test_centroids_that_all_miss_a_vector_tie_without_a_division(spark):
+    # Squares of zero would fail if the ratios were divided out.
+    schema = "c array<struct<id int, dot double, norm double, square decimal(28,0)>>"
+    rows = [([(3, 0.0, 1.0, Decimal(0)), (5, 0.0, 2.0, Decimal(0))],), ([],)]
+    got = spark.createDataFrame(rows, schema).select(nearest_cluster(F.col("c"))).collect()
+    assert [r[0] for r in got] == [3, None]

@@ -241,3 +241,12 @@ def test_centroids_that_all_miss_a_vector_tie_without_a_division(spark):
     rows = [([(3, 0.0, 1.0, Decimal(0)), (5, 0.0, 2.0, Decimal(0))],), ([],)]
     got = spark.createDataFrame(rows, schema).select(nearest_cluster(F.col("c"))).collect()
     assert [r[0] for r in got] == [3, None]
+
+
+def test_report_reads_stored_labels(spark):
+    labels = spark.createDataFrame([("a", 0), ("b", 0), ("c", 2)], "term string, cluster_id int")
+    report = km.cluster_report(labels)
+    assert report.inputFiles()
+    assert sorted(tuple(r) for r in report.collect()) == [
+        (0, "size", "2"), (0, "term", "a"), (0, "term", "b"), (2, "size", "1"), (2, "term", "c"),
+    ]

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweave.operators.nearest import candidate, nearest_cluster
-from wordweave.session import SMALL_SIDE_ROWS, collect_small, row_count_at_most
+from wordweave.session import SMALL_SIDE_ROWS, collect_small, materialize, row_count_at_most
 
 SEED_SCALE = 16777216  # 2**24: six hex digits of an MD5 digest
 MAX_CLUSTERS = 10_000
@@ -300,7 +300,11 @@ def cluster_sizes(labels: DataFrame) -> DataFrame:
 
 
 def cluster_report(labels: DataFrame) -> DataFrame:
-    """Each cluster's member terms (kind 'term') and its size (kind 'size')."""
+    """Each cluster's member terms (kind 'term') and its size (kind 'size').
+
+    The labels are stored first, because both kinds of rows read them.
+    """
+    labels = materialize(labels, "reported-labels")
     members = labels.select("cluster_id", F.lit("term").alias("kind"), F.col("term").alias("value"))
     sizes = cluster_sizes(labels).select(
         "cluster_id", F.lit("size").alias("kind"), F.col("n_terms").cast("string").alias("value")

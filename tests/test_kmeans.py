@@ -250,3 +250,12 @@ def test_report_reads_stored_labels(spark):
     assert sorted(tuple(r) for r in report.collect()) == [
         (0, "size", "2"), (0, "term", "a"), (0, "term", "b"), (2, "size", "1"), (2, "term", "c"),
     ]
+
+
+def test_both_models_of_the_agreement_share_one_index(spark, sf0001, monkeypatch):
+    prepared = []
+    prepare = kf.prepare_postings
+    monkeypatch.setattr(kf, "prepare_postings", lambda postings: prepared.append(prepare(postings)) or prepared[-1])
+    got = cluster_jobs.model_agreement(spark, sf0001)
+    assert got.agg(F.sum("n_terms")).first()[0] == prepared[0].select("term").distinct().count()
+    assert len(prepared) == 1

@@ -55,9 +55,11 @@ def fitted_terms(
     until_stable: bool = False,
     run_dir: str | None = None,
     start: DataFrame | None = None,
+    postings: DataFrame | None = None,
 ) -> FittedTerms:
+    """Fit the terms of the landed corpus, or of its ``postings`` where they are prepared already."""
     c = LandedCorpus.from_folder(spark, folder)
-    pts = kf.prepare_postings(c.postings)
+    pts = kf.prepare_postings(c.postings) if postings is None else postings
     if start is None:
         start = km.init_centroids(pts.select("doc_id"), k, seed)
     fit = kf.fit(
@@ -164,7 +166,10 @@ def kmeans_best_of_seeds(spark: SparkSession, folder: str, seeds: tuple[int, ...
 
 def kmeans_fit_first_k_dims(spark: SparkSession, folder: str) -> DataFrame:
     """The first-k-dimensions variant: distances look only at documents 0..k-1."""
-    f = fitted_terms(spark, folder, distance_dims=K)
+    return _first_k_dims_labels(fitted_terms(spark, folder, distance_dims=K))
+
+
+def _first_k_dims_labels(f: FittedTerms) -> DataFrame:
     all_terms = f.postings.select("term").distinct()
     norms = km.cluster_norms(f.fit.model, K)
     return km.assign_terms(f.postings, f.fit.model, norms, distance_dims=K, all_terms=all_terms)
@@ -257,9 +262,14 @@ def document_theme_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-tabulate all-dimension labels against first-k-dimension labels."""
-    a = cluster_members(spark, folder).withColumnRenamed("cluster_id", "cluster_a")
-    b = kmeans_fit_first_k_dims(spark, folder).withColumnRenamed("cluster_id", "cluster_b")
+    """Cross-tabulate all-dimension labels against first-k-dimension labels.
+
+    Both fits use the same postings, so the corpus is indexed once.
+    """
+    full = fitted_terms(spark, folder)
+    first_dims = fitted_terms(spark, folder, distance_dims=K, postings=full.postings)
+    a = full.labels().withColumnRenamed("cluster_id", "cluster_a")
+    b = _first_k_dims_labels(first_dims).withColumnRenamed("cluster_id", "cluster_b")
     return a.join(b, "term").groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n_terms"))
 
 

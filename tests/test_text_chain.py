@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.porter_check import stem as plain_stem
 from wordweave.functions.stemmer import porter_stem
-from wordweave.functions.text import clean_token, split_tokens
+from wordweave.functions.text import clean_token, has_word, split_tokens
 from wordweave.operators import text_chain as tc
 from wordweave.plans import index_jobs
 
@@ -114,3 +115,10 @@ def test_twelve_document_chain(spark):
     assert postings.select("term").distinct().count() == 23
     doc6 = sorted(r.term for r in occ.where("doc_id = 6").collect())
     assert doc6 == sorted(["cat", "runs;", "kitten", "run"])
+
+
+def test_tokens_without_a_word_are_told_by_their_marks(spark):
+    # Made-up tokens of marks and letters, around the four marks that cleaning removes at most.
+    tokens = ["".join(t) for n in range(1, 6) for t in itertools.product("(.'a", repeat=n)] + ["\u0130", "..\u03a3.."]
+    df = spark.createDataFrame([(t,) for t in tokens], "token string")
+    assert df.where(has_word(F.col("token")) != (clean_token(F.col("token")) != "")).collect() == []

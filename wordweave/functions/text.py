@@ -44,3 +44,11 @@ def strip_marks(word: Column) -> Column:
 def clean_token(token: Column) -> Column:
     """Lower-case then strip: the cleaned word of a raw token (may be empty)."""
     return strip_marks(lowercase(token))
+
+
+def has_word(token: Column) -> Column:
+    """Whether a raw token's cleaned word is not empty.
+
+    Four characters are removed at most, so only tokens up to that length have to be cleaned for it.
+    """
+    return (F.length(token) > 4) | (clean_token(token) != "")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweave.functions.stemmer import porter_stem
-from wordweave.functions.text import clean_token, lowercase, split_tokens, strip_marks
+from wordweave.functions.text import clean_token, has_word, lowercase, split_tokens, strip_marks
 from wordweave.session import broadcast_if_small
 
 
@@ -38,10 +38,7 @@ def strip_token_marks(tokens: DataFrame) -> DataFrame:
 
 def clean_tokens(tokens: DataFrame) -> DataFrame:
     """Cleaned word occurrences (a bag): doc_id, word; empty words are dropped."""
-    return (
-        tokens.select("doc_id", clean_token(F.col("token")).alias("word"))
-        .where(F.col("word") != "")
-    )
+    return tokens.where(has_word(F.col("token"))).select("doc_id", clean_token(F.col("token")).alias("word"))
 
 
 def read_stop_list(stop_words: DataFrame) -> DataFrame:
@@ -126,9 +123,5 @@ def stop_word_hits(words: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 def text_terms(texts: DataFrame, text_col: str, stop_list: DataFrame) -> DataFrame:
     """Run the whole chain over a (doc_id, text) relation: (doc_id, term) occurrences."""
-    words = (
-        texts.select("doc_id", F.explode(split_tokens(F.col(text_col))).alias("token"))
-        .select("doc_id", clean_token(F.col("token")).alias("word"))
-        .where(F.col("word") != "")
-    )
-    return term_occurrences(remove_stop_words(words, stop_list))
+    tokens = texts.select("doc_id", F.explode(split_tokens(F.col(text_col))).alias("token"))
+    return term_occurrences(remove_stop_words(clean_tokens(tokens), stop_list))

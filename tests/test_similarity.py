@@ -63,6 +63,17 @@ def test_nearest_terms_match_brute_force(spark):
         assert [r.term for r in sorted((r for r in got if r.seed_term == seed), key=lambda r: r.rank)] == want
 
 
+def test_nearest_terms_join_one_row_per_document(spark):
+    _, df = _postings(spark)
+    plan = sim.nearest_terms(df, n_seeds=3)._jdf.queryExecution().optimizedPlan().toString()
+    # The seeds of a document are gathered before its postings are joined with them.
+    assert "Aggregate [doc_id" in plan
+
+
+def test_nearest_terms_of_no_postings(spark):
+    assert sim.nearest_terms(spark.createDataFrame([], "term string, doc_id long")).collect() == []
+
+
 def test_count_min_never_under_counts(spark):
     rows, df = _postings(spark)
     docs = _sets(rows)

@@ -3,8 +3,8 @@
 Shared-document counts between terms are entries of the product X'X of the binary
 document-term matrix X.  Two jobs use it:
 
-* ``nearest_terms`` multiplies only the columns of a few seed terms, so it joins the
-  seeds' postings (bounded by the number of seeds) with all postings on the document.
+* ``nearest_terms`` multiplies only the columns of a few seed terms: each document gets one
+  row that says which seeds it has, and all postings are joined with it and summed per term.
 * ``cooccurring_pairs`` needs every pair above a threshold m.  A term with fewer than m
   documents cannot be in such a pair, so only frequent terms take part.  Their columns are
   cut into blocks of 64 terms, and each document gets one 64-bit mask per block holding the
@@ -37,16 +37,21 @@ def nearest_terms(postings: DataFrame, n_seeds: int = 20, top: int = 10) -> Data
     """
     freq = document_frequencies(postings)
     seeds = freq.orderBy(F.col("doc_freq").desc(), F.col("term")).limit(n_seeds)
-    seed_docs = postings.join(
-        F.broadcast(seeds.select(F.col("term").alias("seed_term"), F.col("doc_freq").alias("seed_freq"))),
-        F.col("term") == F.col("seed_term"),
-    ).select("seed_term", "seed_freq", "doc_id")
-    shared = (
-        seed_docs.join(postings, "doc_id")
-        .where(F.col("term") != F.col("seed_term"))
-        .groupBy("seed_term", "seed_freq", "term")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    # Bounded by the number of seeds.
+    chosen = [(r.term, r.doc_freq) for r in seeds.collect()]
+    if not chosen:
+        return postings.sparkSession.createDataFrame([], "seed_term string, rank int, term string, cosine double")
+    # One row per document says which seeds it has, so that no posting is repeated for each of them.
+    has = [F.max((F.col("term") == term).cast("int")).alias(f"s{i}") for i, (term, _) in enumerate(chosen)]
+    seed_docs = postings.where(F.col("term").isin([term for term, _ in chosen])).groupBy("doc_id").agg(*has)
+    counts = postings.join(seed_docs, "doc_id").groupBy("term").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(chosen))])
+    cells = F.array(
+        *[
+            F.struct(F.lit(term).alias("seed_term"), F.lit(n).alias("seed_freq"), F.col(f"s{i}").alias("shared"))
+            for i, (term, n) in enumerate(chosen)
+        ]
     )
+    shared = counts.select("term", F.inline(cells)).where((F.col("shared") > 0) & (F.col("term") != F.col("seed_term")))
     scored = shared.join(freq, "term").select(
         "seed_term",
         "term",

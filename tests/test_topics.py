@@ -50,6 +50,19 @@ def test_groups_match_exact_fractions(spark, hot_threshold, k):
     assert got.count() == len({d for _, d in postings})
 
 
+def test_blocks_keep_the_result_and_no_sums_per_document_are_shuffled(spark):
+    rng = random.Random(5)
+    postings = {(f"t{rng.randrange(30)}", d) for d in range(80) for _ in range(rng.randrange(1, 6))}
+    # Documents that share no term with any centroid, alone in their blocks or not.
+    postings |= {(f"alone{d}", d) for d in range(100, 140)}
+    rows = kf.prepare_postings(spark.createDataFrame(sorted(postings), "term string, doc_id long"))
+    want = _brute_force(postings, 5, 2)
+    got = topics.group_documents(rows, 5, 2)
+    assert dict(got.collect()) == want
+    assert "hashpartitioning(doc_id" not in got._jdf.queryExecution().executedPlan().toString()
+    assert dict(topics.group_documents(rows, 5, 2, block_size=4).collect()) == want
+
+
 def test_no_documents_give_no_groups(spark):
     empty = kf.prepare_postings(spark.createDataFrame([], "term string, doc_id long"))
     assert topics.group_documents(empty, 3, 1).collect() == []

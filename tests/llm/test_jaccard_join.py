@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from wordweave.llm import jaccard_join
+from wordweave.llm.shingles import shingle_sets
 
 
 def _near_copies(n: int) -> list[tuple[int, str]]:
@@ -64,3 +65,14 @@ def test_profiles_of_short_texts_take_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 16 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = [f"word{i} " * 400 for i in range(1000)]
+    tracemalloc.start()
+    try:
+        assert sum(len(s) for s in shingle_sets(texts)) == len(texts)
+        # The texts take 3 MB.
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()

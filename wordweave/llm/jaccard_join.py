@@ -23,12 +23,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from wordweave.llm.components import connected_components
 from wordweave.llm.shingles import shingle_sets
@@ -75,7 +73,7 @@ def _packed(shingles: np.ndarray) -> bytes:
     return np.ascontiguousarray(shingles, "<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
-def _unpacked(members: bytes) -> np.ndarray:
+def _unpacked(members: pa.Buffer) -> np.ndarray:
     out = np.zeros((len(members) // 6, 8), np.uint8)
     out[:, 2:] = np.frombuffer(members, np.uint8).reshape(-1, 6)
     return out.view("<u8").ravel()
@@ -199,14 +197,15 @@ def _whole_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.mapInArrow(select, "class long, members binary").groupBy("class").agg(F.first("members").alias("members"))
 
 
-@F.pandas_udf(LongType())
-def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Sizes of the intersections of two columns of packed shingle sets."""
-    sizes = []
-    for x, y in zip(a, b, strict=True):
-        both = np.sort(np.concatenate([_unpacked(x), _unpacked(y)]), kind="stable")
-        sizes.append(int((both[1:] == both[:-1]).sum()))
-    return pd.Series(sizes, dtype="int64")
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes of the intersections of two columns of packed shingle sets, a few sets at a time."""
+    for batch in slices(batches, column="x", max_bytes=1 << 20):
+        sizes = []
+        for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+            both = np.sort(np.concatenate([_unpacked(x.as_buffer()), _unpacked(y.as_buffer())]), kind="stable")
+            sizes.append(int((both[1:] == both[:-1]).sum()))
+        columns = ["a", "b", "total"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(sizes, pa.int64())], [*columns, "both"])
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
@@ -270,7 +269,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     sets = _whole_sets(texts, pairs)
     left = sets.select(F.col("class").alias("a"), F.col("members").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("members").alias("y"))
-    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "total", _overlap("x", "y").alias("both"))
+    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "total", "x", "y").mapInArrow(_overlaps, "a long, b long, total long, both long")
     return counted.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
 
 

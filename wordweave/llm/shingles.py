@@ -13,8 +13,9 @@ import numpy as np
 import xxhash
 
 WORDS = 5
-# Texts are hashed together in stretches of about this many bytes.
-STRETCH = 1 << 20
+# Texts are hashed together in stretches of about this many bytes, each of which takes about 50 bytes
+# of memory.
+STRETCH = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.porter_check import stem as plain_stem
 from wordweave.functions.stemmer import porter_stem
-from wordweave.functions.text import clean_token, has_word, split_tokens
+from wordweave.functions.text import clean_token, clean_words, has_word, split_tokens
 from wordweave.operators import text_chain as tc
 from wordweave.plans import index_jobs
 
@@ -122,3 +123,12 @@ def test_tokens_without_a_word_are_told_by_their_marks(spark):
     tokens = ["".join(t) for n in range(1, 6) for t in itertools.product("(.'a", repeat=n)] + ["\u0130", "..\u03a3.."]
     df = spark.createDataFrame([(t,) for t in tokens], "token string")
     assert df.where(has_word(F.col("token")) != (clean_token(F.col("token")) != "")).collect() == []
+
+
+def test_words_of_a_text_equal_its_cleaned_tokens(spark):
+    # Made-up texts of marks, gaps and letters with unusual lower-case forms.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(".,'\"([:)] \t\n\x0baBΣİß-1", k=rng.randint(0, 30))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in [*texts, "a." * 100_000, None]], "t string")
+    each = F.transform(split_tokens(F.col("t")), clean_token)
+    assert df.where(~clean_words(F.col("t")).eqNullSafe(each)).count() == 0

@@ -98,14 +98,27 @@ def _bind(value: Column, step: Callable[[Column], Column]) -> Column:
 
 def _suffix_step(x: Column, rules: list[tuple[str, str]], condition: str) -> Column:
     """Longest matching suffix decides; it is rewritten only if the stem meets condition."""
-    expr = None
-    for suffix, replacement in sorted(rules, key=lambda r: -len(r[0])):
-        rewritten = F.when(
+    cases = {}
+    for suffix, replacement in rules:
+        cases[suffix] = F.when(
             x.rlike(_stem_matches(condition, suffix)),
             F.concat(_drop(x, len(suffix)), F.lit(replacement)),
         ).otherwise(x)
-        expr = (F if expr is None else expr).when(x.endswith(suffix), rewritten)
-    return expr.otherwise(x)
+    return _longest_suffix(x, cases)
+
+
+def _longest_suffix(x: Column, cases: dict[str, Column]) -> Column:
+    """The case of the longest suffix that ``x`` ends in, else ``x``.
+
+    The last letter is tested first, so a word is compared with few of the suffixes.
+    """
+    by_letter = F
+    for letter in sorted({suffix[-1] for suffix in cases}):
+        expr = F
+        for suffix in sorted((s for s in cases if s[-1] == letter), key=len, reverse=True):
+            expr = expr.when(x.endswith(suffix), cases[suffix])
+        by_letter = by_letter.when(x.endswith(letter), expr.otherwise(x))
+    return by_letter.otherwise(x)
 
 
 def _step1a(x: Column) -> Column:
@@ -148,7 +161,7 @@ def _step1b_repair(s: Column) -> Column:
 
 def _step1c(x: Column) -> Column:
     return F.when(
-        x.rlike(_stem_matches(HAS_VOWEL, "y")), F.concat(_drop(x, 1), F.lit("i"))
+        x.endswith("y") & x.rlike(_stem_matches(HAS_VOWEL, "y")), F.concat(_drop(x, 1), F.lit("i"))
     ).otherwise(x)
 
 
@@ -161,14 +174,13 @@ def _step3(x: Column) -> Column:
 
 
 def _step4(x: Column) -> Column:
-    expr = None
-    for suffix in sorted(STEP4_SUFFIXES, key=len, reverse=True):
+    cases = {}
+    for suffix in STEP4_SUFFIXES:
         condition = x.rlike(_stem_matches(MEASURE_ABOVE_1, suffix))
         if suffix == "ion":
             condition = condition & (x.endswith("sion") | x.endswith("tion"))
-        dropped = F.when(condition, _drop(x, len(suffix))).otherwise(x)
-        expr = (F if expr is None else expr).when(x.endswith(suffix), dropped)
-    return expr.otherwise(x)
+        cases[suffix] = F.when(condition, _drop(x, len(suffix))).otherwise(x)
+    return _longest_suffix(x, cases)
 
 
 def _step5a(x: Column) -> Column:

@@ -20,6 +20,15 @@ LEADING_MARKS_PATTERN = "^[.,'\"(\\[]{1,2}"
 # ... then up to two trailing marks from . , ' " : ) ]
 TRAILING_MARKS_PATTERN = "[.,'\":)\\]]{1,2}\\z"
 
+# A raw token with its cleaned word as group 1, for text that is in lower case already.  A trailing
+# mark belongs to the word unless it is one of the token's last two characters and only marks follow.
+_GAP, _LEADING, _TRAILING = " \\t\\n\\r\\f", ".,'\"(\\[", ".,'\":)\\]"
+WORD_PATTERN = (
+    f"(?=[^{_GAP}])[{_LEADING}]{{0,2}}+"
+    f"((?:[^{_GAP}{_TRAILING}]++|[{_TRAILING}](?![{_TRAILING}]?(?:[{_GAP}]|\\z)))*+)"
+    f"[{_TRAILING}]{{0,2}}+"
+)
+
 # Maximal runs of Unicode letters, and runs of everything else.
 LETTER_RUN_PATTERN = "\\p{L}+|\\P{L}+"
 
@@ -46,6 +55,14 @@ def clean_token(token: Column) -> Column:
     return strip_marks(lowercase(token))
 
 
+def clean_words(text: Column) -> Column:
+    """Array of the cleaned words of ``text``, one per raw token, in order (some may be empty).
+
+    Equals ``clean_token`` of each of ``split_tokens``, but reads the text only once.
+    """
+    return F.regexp_extract_all(lowercase(text), F.lit(WORD_PATTERN), 1)
+
+
 def has_word(token: Column) -> Column:
     """Whether a raw token's cleaned word is not empty.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweave.functions.stemmer import porter_stem
-from wordweave.functions.text import clean_token, has_word, lowercase, split_tokens, strip_marks
+from wordweave.functions.text import clean_token, clean_words, has_word, lowercase, split_tokens, strip_marks
 from wordweave.session import broadcast_if_small
 
 
@@ -41,6 +41,14 @@ def clean_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.where(has_word(F.col("token"))).select("doc_id", clean_token(F.col("token")).alias("word"))
 
 
+def words_of(texts: DataFrame, text_col: str, *keep: str) -> DataFrame:
+    """Cleaned word occurrences (a bag) of a text column with the columns ``keep``: ..., word.
+
+    The same words as ``clean_tokens`` of the texts' tokens; empty words are dropped.
+    """
+    return texts.select(*keep, F.explode(clean_words(F.col(text_col))).alias("word")).where("word != ''")
+
+
 def read_stop_list(stop_words: DataFrame) -> DataFrame:
     """The stop list as a set of exact strings (no trimming, no case folding)."""
     return stop_words.select("word").distinct()
@@ -81,11 +89,11 @@ def vocabulary_of(counts: DataFrame) -> DataFrame:
 def term_counts(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(doc_id, term, n): word counts mapped to stems and summed per document and term.
 
-    The dictionary join is planned by Spark; adaptive execution turns it into a broadcast
-    at run time when the materialised vocabulary is small, and splits hot words otherwise.
+    Each partition hashes its part of the vocabulary, which spares sorting the far more numerous
+    counts; adaptive execution splits hot words.
     """
     return (
-        counts.join(vocabulary, "word")
+        counts.join(vocabulary.hint("shuffle_hash"), "word")
         .groupBy("doc_id", "term")
         .agg(F.sum("n").cast("long").alias("n"))
     )
@@ -123,5 +131,4 @@ def stop_word_hits(words: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 def text_terms(texts: DataFrame, text_col: str, stop_list: DataFrame) -> DataFrame:
     """Run the whole chain over a (doc_id, text) relation: (doc_id, term) occurrences."""
-    tokens = texts.select("doc_id", F.explode(split_tokens(F.col(text_col))).alias("token"))
-    return term_occurrences(remove_stop_words(clean_tokens(tokens), stop_list))
+    return term_occurrences(remove_stop_words(words_of(texts, text_col, "doc_id"), stop_list))

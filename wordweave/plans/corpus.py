@@ -53,7 +53,7 @@ class LandedCorpus:
 
     @cached_property
     def words(self) -> DataFrame:
-        return tc.clean_tokens(self.tokens)
+        return tc.words_of(self.corpus_lines, "line", "doc_id")
 
     @cached_property
     def stop_list(self) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweave.functions.stemmer import stem_text
-from wordweave.functions.text import split_tokens
 from wordweave.operators import index as ix
 from wordweave.operators import ranking
 from wordweave.operators import text_chain as tc
@@ -118,8 +117,7 @@ def search_all_terms(
 
 
 def _document_words(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
-    tokens = documents.select("doc_id", F.explode(split_tokens(F.col("text"))).alias("token"))
-    return tc.remove_stop_words(tc.clean_tokens(tokens), stop_list)
+    return tc.remove_stop_words(tc.words_of(documents, "text", "doc_id"), stop_list)
 
 
 def rank_documents_for_queries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

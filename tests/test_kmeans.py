@@ -259,3 +259,12 @@ def test_both_models_of_the_agreement_share_one_index(spark, sf0001, monkeypatch
     got = cluster_jobs.model_agreement(spark, sf0001)
     assert got.agg(F.sum("n_terms")).first()[0] == prepared[0].select("term").distinct().count()
     assert len(prepared) == 1
+
+
+def test_terms_are_labelled_without_a_shuffle_of_their_sums(spark):
+    rows = [(f"t{i % 9}", i) for i in range(90)]
+    pts = kf.prepare_postings(spark.createDataFrame(rows, "term string, doc_id long"))
+    model = km.init_centroids(pts.select("doc_id"), 3, 1)
+    model = spark.createDataFrame(model.collect(), model.schema)
+    plan = km.assign_terms(pts, model)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(term" not in plan

@@ -192,6 +192,12 @@ def term_scores(
     return sums.select(*cols)
 
 
+def unmatched_cluster(norms: ClusterNorms) -> int:
+    """Cluster of a term that shares no document with any centroid: all tie, so the lowest id."""
+    with_norm = [c for c in norms.cluster_ids if norms.norms[c] > 0]
+    return min(with_norm or norms.cluster_ids, default=0)
+
+
 def best_cluster(norms: ClusterNorms) -> Column:
     """Nearest cluster of a row of ``term_scores``.
 
@@ -200,10 +206,10 @@ def best_cluster(norms: ClusterNorms) -> Column:
     """
     with_norm = [c for c in norms.cluster_ids if norms.norms[c] > 0]
     if not with_norm:
-        return F.lit(min(norms.cluster_ids, default=0)).cast("int")
+        return F.lit(unmatched_cluster(norms)).cast("int")
     candidates = [candidate(F.lit(c), F.col(f"dot{c}"), F.lit(norms.norms[c]), F.lit(norms.squares[c])) for c in with_norm]
     ratios = [F.col(f"dot{c}") / F.lit(norms.norms[c]) for c in with_norm]
-    return nearest_cluster(F.array(*candidates), F.array(*ratios))
+    return nearest_cluster(F.array(*candidates), F.array(*ratios), F.array(*[F.lit(c) for c in with_norm]))
 
 
 def assign_terms(
@@ -273,16 +279,13 @@ def update_centroids(postings: DataFrame, labels: DataFrame, previous: DataFrame
     its previous centroid.
     """
     if "salt" in postings.columns and "hot" in labels.columns:
-        # Give each hot term's label to every salt, partitioned like the bucketed postings,
-        # so the join stays local to each bucket.
-        n = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Give each hot term's label to every salt, so that the join stays local to each bucket of
+        # the postings.  The labels are hashed, because sorting the postings would cost far more.
         salts = F.when(
             F.col("hot"), F.sequence(F.lit(0), F.lit(HOT_TERM_SALTS - 1))
         ).otherwise(F.array(F.lit(0)))
-        expanded = labels.select("term", "cluster_id", F.explode(salts).alias("salt")).repartition(
-            n, "term", "salt"
-        )
-        members = postings.join(expanded, ["term", "salt"])
+        expanded = labels.select("term", "cluster_id", F.explode(salts).alias("salt"))
+        members = postings.join(expanded.hint("shuffle_hash"), ["term", "salt"])
     else:
         members = postings.join(labels.select("term", "cluster_id"), "term")
     counts = members.groupBy("cluster_id", "doc_id").agg(

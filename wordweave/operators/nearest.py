@@ -51,11 +51,12 @@ def candidate(cluster_id: Column, dot: Column, norm: Column, square: Column) ->
     )
 
 
-def nearest_cluster(candidates: Column, ratios: Column | None = None) -> Column:
+def nearest_cluster(candidates: Column, ratios: Column | None = None, ids: Column | None = None) -> Column:
     """Id of the nearest of the ``candidates``, an array in ascending order of id without zero norms.
 
     Exact ties go to the lowest id.  Null for an empty array.  ``ratios`` holds each candidate's
-    ``dot / norm``, for callers that have them as plain columns.
+    ``dot / norm`` and ``ids`` its id, for callers that have them as plain columns; then the
+    candidates are only put together where doubles leave a doubt.
     """
 
     def nearer(best: Column, other: Column) -> Column:
@@ -73,5 +74,6 @@ def nearest_cluster(candidates: Column, ratios: Column | None = None) -> Column:
     largest, second = F.get(falling, F.lit(0)), F.get(falling, F.lit(1))
     # Doubles settle a clear lead, and a largest ratio of zero: all that reach it tie exactly.
     settled = (largest == 0) | (second < largest - F.abs(largest) * _CLOSE)
-    first = F.get(candidates, (F.array_position(ratios, largest) - 1).cast("int"))["id"]
+    place = (F.array_position(ratios, largest) - 1).cast("int")
+    first = F.get(candidates, place)["id"] if ids is None else F.get(ids, place)
     return F.when(settled, first).otherwise(F.aggregate(candidates, F.get(candidates, F.lit(0)), nearer)["id"])

@@ -36,24 +36,31 @@ MIN_HOT_DOCS = 1000
 def prepare_postings(postings: DataFrame, hot_threshold: int | None = None) -> DataFrame:
     """Postings stored once as a table bucketed by (term, salt): lineage cut, layout kept.
 
-    A term is hot when it has more postings than a quarter of an average bucket (at least
-    MIN_HOT_DOCS); there are at most 4 x buckets such terms, so the set is collected.  A hot
+    A term is hot when it has more postings than an average bucket (at least MIN_HOT_DOCS);
+    there are at most as many such terms as buckets, so the set is collected.  A hot
     term's postings get a salt from their document id and spread over HOT_TERM_SALTS
-    buckets; every other term has salt 0 and stays in one bucket.  Columns: term, doc_id,
-    salt, hot.
+    buckets; every other term has salt 0 and stays in one bucket.  Without hot terms the
+    table is bucketed by term alone, so that sums per term need no shuffle.  Columns: term,
+    doc_id, salt, hot.
     """
     spark = postings.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = materialize(postings.select("term", "doc_id"), "kmeans-postings-flat")
     if hot_threshold is None:
         total = stored.count()
-        hot_threshold = max(MIN_HOT_DOCS, math.ceil(total / (4 * buckets)))
-    hot_rows = collect_small(
-        stored.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_threshold),
-        max(4 * buckets, 1) if hot_threshold >= MIN_HOT_DOCS else 1_000_000,
-        "the hot-term set",
-    )
-    hot = F.col("term").isin([r.term for r in hot_rows]) if hot_rows else F.lit(False)
+        hot_threshold = max(MIN_HOT_DOCS, math.ceil(total / buckets))
+    hot_rows = []
+    # No term has more postings than there are documents, which are quicker to count.
+    if stored.select("doc_id").distinct().count() > hot_threshold:
+        hot_rows = collect_small(
+            stored.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_threshold),
+            max(buckets, 1) if hot_threshold >= MIN_HOT_DOCS else 1_000_000,
+            "the hot-term set",
+        )
+    if not hot_rows:
+        by_term = bucketed_table(stored, "kmeans-postings", "term", buckets)
+        return by_term.select("term", "doc_id", F.lit(0).alias("salt"), F.lit(False).alias("hot"))
+    hot = F.col("term").isin([r.term for r in hot_rows])
     salted = stored.select(
         "term",
         "doc_id",

@@ -143,3 +143,17 @@ def test_merge_stopped_before_its_commit_is_done_again(spark):
     store.compact()
     assert len(store.versions()) == 1
     assert sorted(map(tuple, store.postings().collect())) == after
+
+
+def test_reading_a_store_does_not_shuffle_its_counts(spark):
+    stops = spark.createDataFrame([("the",)], "word string")
+    store = IndexStore(spark, scratch_path(spark, "store-test"))
+    store.merge(_log(spark), _lines(spark), stops)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Without size estimates, as for a store too large for them.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store.counts()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

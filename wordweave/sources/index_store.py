@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweave.plans.corpus import LandedCorpus
-from wordweave.session import list_children, materialize, path_exists
+from wordweave.session import broadcast_if_small, list_children, materialize, path_exists
 from wordweave.sources import landings as ld
 
 COMPACT_AFTER = 20
@@ -108,8 +108,9 @@ class IndexStore:
     def _counts(self, versions: list[str]) -> DataFrame:
         rows = self._read("counts", versions, COUNTS_SCHEMA)
         latest = rows.where("term is null").groupBy("doc_id").agg(F.max("version").alias("latest"))
-        # A document without such a row has not changed since the full version.
-        current = rows.join(latest, "doc_id", "left").where("version = coalesce(latest, version)")
+        # A document without such a row has not changed since the full version.  This side has one row
+        # per changed document, so the counts themselves need no shuffle while it is small.
+        current = rows.join(broadcast_if_small(latest), "doc_id", "left").where("version = coalesce(latest, version)")
         return current.where("term is not null").select("doc_id", "term", "n")
 
     def postings(self) -> DataFrame:

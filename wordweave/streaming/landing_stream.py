@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordweave.functions.text import clean_token, split_tokens
 from wordweave.operators import kmeans as km
 from wordweave.operators import text_chain as tc
-from wordweave.session import materialize, path_exists
+from wordweave.session import broadcast_if_small, materialize, path_exists
 from wordweave.sources import landings as ld
 from wordweave.sources.index_store import STATE_SCHEMA, IndexStore, MergeResult
 
@@ -101,27 +100,31 @@ def maintain_term_labels(
     """Keep every term's cluster label current against a fixed model as files land.
 
     With each merge, only terms that occur in a re-indexed document (before or after) are
-    labelled again, from their full postings; terms that left the index get no cluster.
-    Labels are written before the merge counts as done, so a stop between the two repeats
-    both.
+    labelled again.  Documents outside the model add nothing to any centroid's product with a
+    term, so only postings in the model's documents are read for it.  Terms that left the index
+    are dropped from the result.  Labels are written before the merge counts as done, so a stop
+    between the two repeats both.
     """
     spark = stream.sparkSession
     norms = km.cluster_norms(model)
+    model_docs = broadcast_if_small(materialize(model.select("doc_id").distinct(), "model-documents"))
 
     def relabel(result: MergeResult) -> None:
         indexed = result.counts.join(result.affected_docs, "doc_id", "left_semi")
         terms = result.previous_counts.select("term").unionByName(indexed.select("term")).distinct()
         terms = materialize(terms, "changed-terms")
-        postings = result.counts.select("term", "doc_id").join(terms, "term", "left_semi")
+        postings = result.counts.select("term", "doc_id").join(model_docs, "doc_id", "left_semi")
+        found = km.assign_terms(postings.join(terms, "term", "left_semi"), model, norms)
+        cluster_id = F.coalesce("cluster_id", F.lit(km.unmatched_cluster(norms))).alias("cluster_id")
         last = _read_results(spark, labels_dir, LABEL_SCHEMA).agg(F.max("version")).first()[0]
         version = F.lit(0 if last is None else last + 1)
-        fresh = terms.join(km.assign_terms(postings, model, norms), "term", "left")
-        fresh.select("term", "cluster_id", version.alias("version")).write.mode("append").parquet(labels_dir)
+        fresh = terms.join(found, "term", "left")
+        fresh.select("term", cluster_id, version.alias("version")).write.mode("append").parquet(labels_dir)
 
-    maintain_index(stream, lines, stop_words, store_dir, checkpoint_dir, relabel)
+    store = maintain_index(stream, lines, stop_words, store_dir, checkpoint_dir, relabel)
     labels = _read_results(spark, labels_dir, LABEL_SCHEMA)
     latest = labels.groupBy("term").agg(F.max_by("cluster_id", "version").alias("cluster_id"))
-    return latest.where("cluster_id is not null")
+    return latest.join(store.counts().select("term").distinct(), "term", "left_semi")
 
 
 def maintain_first_seen(
@@ -147,9 +150,7 @@ def maintain_first_seen(
         seen_lines = ld.distinct_lines(lines.join(notices.select("landing_id"), "landing_id", "left_semi")).join(
             notices, "landing_id"
         )
-        tokens = seen_lines.select("day", F.explode(split_tokens(F.col("line"))).alias("token"))
-        cleaned = tokens.select("day", clean_token(F.col("token")).alias("word")).where(F.col("word") != "")
-        kept = cleaned.join(stop_list, "word", "left_anti")
+        kept = tc.words_of(seen_lines, "line", "day").join(stop_list, "word", "left_anti")
         first_word_day = materialize(kept.groupBy("word").agg(F.min("day").alias("day")), "first-words")
         first = first_word_day.join(tc.vocabulary_of(first_word_day), "word").groupBy("term").agg(F.min("day").alias("day"))
         first.write.mode("append").parquet(first_seen_dir)

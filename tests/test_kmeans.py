@@ -268,3 +268,11 @@ def test_terms_are_labelled_without_a_shuffle_of_their_sums(spark):
     model = spark.createDataFrame(model.collect(), model.schema)
     plan = km.assign_terms(pts, model)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(term" not in plan
+
+
+def test_both_states_of_refreshed_clusters_share_one_text_chain(spark, sf0001, monkeypatch):
+    stemmed = []
+    vocabulary_of = tc.vocabulary_of
+    monkeypatch.setattr(tc, "vocabulary_of", lambda counts: stemmed.append(1) or vocabulary_of(counts))
+    cluster_jobs.refresh_term_clusters(spark, sf0001)
+    assert len(stemmed) == 1

@@ -18,7 +18,7 @@ from wordweave.operators import index as ix
 from wordweave.operators import kmeans as km
 from wordweave.operators import topics
 from wordweave.plans import kmeans_fit as kf
-from wordweave.plans.corpus import LandedCorpus
+from wordweave.plans.corpus import LandedCorpus, postings_of_states
 from wordweave.plans.pipeline import check_arguments, cluster_postings
 from wordweave.session import read_table, scratch_path
 from wordweave.sources import centroid_text as ct
@@ -206,11 +206,12 @@ def refresh_term_clusters(
     """
     out = run_dir or scratch_path(spark, "refreshed-kmeans")
     now = LandedCorpus.from_folder(spark, folder)
-    before = LandedCorpus(now.landings.where(F.col("landed_at") < F.lit(cut)), now.lines, now.stop_words)
+    earlier = now.landings.where(F.col("landed_at") < F.lit(cut))
+    old_postings, new_postings = postings_of_states(now, [earlier, now.landings])
 
-    old = kf.prepare_postings(before.postings)
+    old = kf.prepare_postings(old_postings)
     old_fit = kf.fit(old, km.init_centroids(old.select("doc_id"), K, SEED), ITERATIONS, f"{out}/old", prepared=True)
-    new = kf.prepare_postings(now.postings)
+    new = kf.prepare_postings(new_postings)
     new_fit = kf.fit(new, km.carry_over(old_fit.model, new), ITERATIONS, f"{out}/new", prepared=True)
 
     old_labels = km.assign_terms(old, old_fit.model, old_fit.norms).withColumnRenamed("cluster_id", "old_cluster")

@@ -122,3 +122,21 @@ class LandedCorpus:
         return stacked.agg(
             *[F.max(F.when(F.col("name") == name, F.col("n"))).alias(name) for name, _ in parts]
         )
+
+
+def postings_of_states(corpus: LandedCorpus, states: list[DataFrame]) -> list[DataFrame]:
+    """Postings (term, doc_id) of ``corpus`` under each of several states of its change log.
+
+    Every landed file that is current in any state goes through the text chain once.
+    """
+    documents = [ld.current_documents(landings).select("landing_id", "doc_id") for landings in states]
+    landed = documents[0].select("landing_id")
+    for more in documents[1:]:
+        landed = landed.unionByName(more.select("landing_id"))
+    lines = ld.distinct_lines(corpus.lines.join(landed.distinct(), "landing_id"))
+    words = tc.words_of(lines.withColumnRenamed("landing_id", "doc_id"), "line", "doc_id")
+    counts = materialize(tc.word_counts(tc.remove_stop_words(words, corpus.stop_list)), "word-counts")
+    terms = materialize(tc.term_counts(counts, tc.vocabulary_of(counts)), "landed-terms")
+    by_landing = terms.select("term", F.col("doc_id").alias("landing_id"))
+    # Two files can name one document, so their terms are merged.
+    return [by_landing.join(docs, "landing_id").select("term", "doc_id").distinct() for docs in documents]

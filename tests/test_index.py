@@ -43,6 +43,16 @@ def test_dense_vectors_match_direct_construction(spark):
     }
 
 
+def test_dense_vectors_are_dealt_over_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(ix, "VECTOR_CELLS", 10)
+    pairs = spark.createDataFrame([(f"t{i % 60}", i % 4) for i in range(240)], "term string, position long")
+    vectors = ix.dense_vectors(pairs, 4)
+    assert {r.term: r.vector for r in vectors.collect()} == {
+        f"t{i}": [float(i % 4 == p) for p in range(4)] for i in range(60)
+    }
+    assert vectors.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_term_vectors_dense_sums_are_document_counts(spark, sf0001):
     vectors = index_jobs.term_vectors_dense(spark, sf0001)
     n_docs = read_table(spark, sf0001, "documents").count()

@@ -53,6 +53,13 @@ def test_dense_vectors_are_dealt_over_all_cores(spark, monkeypatch):
     assert vectors.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_postings_read_stored_words(spark):
+    words = spark.createDataFrame([(1, "cats"), (1, "cats"), (1, "cat"), (2, "dog")], "doc_id long, word string")
+    postings = ix.postings_from_words(words)
+    assert postings.inputFiles()
+    assert sorted(tuple(r) for r in postings.collect()) == [("cat", 1), ("dog", 2)]
+
+
 def test_term_vectors_dense_sums_are_document_counts(spark, sf0001):
     vectors = index_jobs.term_vectors_dense(spark, sf0001)
     n_docs = read_table(spark, sf0001, "documents").count()

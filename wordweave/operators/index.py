@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from wordweave.session import materialize
+
 # Numbers of dense vectors that a task holds at a time (8 MB).
 VECTOR_CELLS = 1_000_000
 
@@ -27,11 +29,15 @@ def postings_from_counts(term_counts: DataFrame) -> DataFrame:
 
 
 def postings_from_words(kept_words: DataFrame) -> DataFrame:
-    """Distinct (term, doc_id) pairs of kept (doc_id, word) occurrences."""
+    """Distinct (term, doc_id) pairs of kept (doc_id, word) occurrences.
+
+    Each document's distinct words are stored first, because both the vocabulary and the postings
+    read them and the texts should be cut into words only once.
+    """
     from wordweave.operators import text_chain as tc
 
-    counts = tc.word_counts(kept_words)
-    return postings_from_counts(tc.term_counts(counts, tc.vocabulary_of(counts)))
+    pairs = materialize(kept_words.select("doc_id", "word").distinct(), "document-words")
+    return pairs.join(tc.vocabulary_of(pairs).hint("shuffle_hash"), "word").select("term", "doc_id").distinct()
 
 
 def inverted_index(postings_df: DataFrame) -> DataFrame:

@@ -90,7 +90,9 @@ class LandedCorpus:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return ix.postings_from_counts(self.term_counts)
+        """(term, doc_id), each pair once, so replayed lines need not be removed first."""
+        words = tc.words_of(ld.current_lines(self.landings, self.lines), "line", "doc_id")
+        return ix.postings_from_words(tc.remove_stop_words(words, self.stop_list))
 
     def search(self, query: str, postings: DataFrame | None = None) -> DataFrame:
         """Documents containing every term of ``query`` after the text chain.
@@ -105,7 +107,7 @@ class LandedCorpus:
 
     def counts(self) -> DataFrame:
         """One-row size summary of every stage of the chain."""
-        postings = self.postings
+        postings = ix.postings_from_counts(self.term_counts)
         parts = [
             ("n_documents", self.files.where(F.col("kind") == "document").agg(F.countDistinct("doc_id"))),
             ("n_lines", self.corpus_lines.agg(F.count(F.lit(1)))),

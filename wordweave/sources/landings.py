@@ -129,6 +129,13 @@ def current_documents(landings: DataFrame) -> DataFrame:
     )
 
 
+def current_lines(landings: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``read_corpus_lines`` with replayed copies, for results that copies don't change."""
+    docs = current_documents(landings).select("landing_id", "doc_id")
+    joined = lines.select("landing_id", "line_offset", "line").join(docs, "landing_id")
+    return joined.select("doc_id", "landing_id", "line_offset", "line")
+
+
 def read_corpus_lines(landings: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the current documents: doc_id, landing_id, line_offset, line.
 
@@ -144,9 +151,7 @@ def read_corpus_lines(landings: DataFrame, lines: DataFrame) -> DataFrame:
     distinct over the joined rows removes exactly the replayed copies; it hashes the whole
     row, which spreads even a huge file over every task.
     """
-    docs = current_documents(landings).select("landing_id", "doc_id")
-    joined = lines.select("landing_id", "line_offset", "line").join(docs, "landing_id")
-    return joined.select("doc_id", "landing_id", "line_offset", "line").distinct()
+    return current_lines(landings, lines).distinct()
 
 
 def shared_doc_ids(landings: DataFrame) -> DataFrame:

@@ -276,3 +276,12 @@ def test_both_states_of_refreshed_clusters_share_one_text_chain(spark, sf0001, m
     monkeypatch.setattr(tc, "vocabulary_of", lambda counts: stemmed.append(1) or vocabulary_of(counts))
     cluster_jobs.refresh_term_clusters(spark, sf0001)
     assert len(stemmed) == 1
+
+
+def test_postings_go_straight_into_the_bucketed_table(spark, monkeypatch):
+    read = []
+    store = kf.bucketed_table
+    monkeypatch.setattr(kf, "bucketed_table", lambda df, *args: read.extend(df.inputFiles()) or store(df, *args))
+    pts = kf.prepare_postings(spark.createDataFrame([("a", 1), ("a", 2), ("b", 2)], "term string, doc_id long"))
+    assert sorted(tuple(r) for r in pts.collect()) == [("a", 1, 0, False), ("a", 2, 0, False), ("b", 2, 0, False)]
+    assert read == []

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweave.operators import kmeans as km
-from wordweave.session import bucketed_table, collect_small, list_children, materialize, path_exists
+from wordweave.session import bucketed_table, collect_small, list_children, path_exists
 
 ROUND_PREFIX = "round="
 # Smallest number of postings for a term to count as hot.
@@ -45,7 +45,7 @@ def prepare_postings(postings: DataFrame, hot_threshold: int | None = None) -> D
     """
     spark = postings.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = materialize(postings.select("term", "doc_id"), "kmeans-postings-flat")
+    stored = bucketed_table(postings.select("term", "doc_id"), "kmeans-postings", "term", buckets)
     if hot_threshold is None:
         total = stored.count()
         hot_threshold = max(MIN_HOT_DOCS, math.ceil(total / buckets))
@@ -58,8 +58,7 @@ def prepare_postings(postings: DataFrame, hot_threshold: int | None = None) -> D
             "the hot-term set",
         )
     if not hot_rows:
-        by_term = bucketed_table(stored, "kmeans-postings", "term", buckets)
-        return by_term.select("term", "doc_id", F.lit(0).alias("salt"), F.lit(False).alias("hot"))
+        return stored.select("term", "doc_id", F.lit(0).alias("salt"), F.lit(False).alias("hot"))
     hot = F.col("term").isin([r.term for r in hot_rows])
     salted = stored.select(
         "term",

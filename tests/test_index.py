@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wordweave.operators import index as ix
 from wordweave.operators.ordering import number_rows
 from wordweave.plans import index_jobs
+from wordweave.plans.pipeline import index_documents
 from wordweave.session import read_table
 
 
@@ -60,6 +61,13 @@ def test_postings_read_stored_words(spark):
     assert sorted(tuple(r) for r in postings.collect()) == [("cat", 1), ("dog", 2)]
 
 
+def test_documents_are_indexed_from_stored_words(spark):
+    docs = spark.createDataFrame([(1, "The cats, a cat"), (2, "the DOG"), (3, None)], "doc_id long, text string")
+    postings = index_documents(docs, spark.createDataFrame([("the",), ("a",)], "word string"))
+    assert postings.inputFiles()
+    assert sorted(tuple(r) for r in postings.collect()) == [("cat", 1), ("dog", 2)]
+
+
 def test_term_vectors_dense_sums_are_document_counts(spark, sf0001):
     vectors = index_jobs.term_vectors_dense(spark, sf0001)
     n_docs = read_table(spark, sf0001, "documents").count()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordweave.operators import index as ix
 from wordweave.operators import kmeans as km
 from wordweave.operators import text_chain as tc
 from wordweave.plans import kmeans_fit as kf
@@ -33,7 +34,7 @@ def read_stop_list_file(spark: SparkSession, path: str) -> DataFrame:
 
 def index_documents(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Postings (term, doc_id) of a (doc_id, text) corpus through the whole text chain."""
-    return tc.text_terms(docs, "text", tc.read_stop_list(stop_words)).select("term", "doc_id").distinct()
+    return ix.postings_from_words(tc.remove_stop_words(tc.words_of(docs, "text", "doc_id"), tc.read_stop_list(stop_words)))
 
 
 def cluster_postings(
